@@ -50,12 +50,16 @@ def jstor_report_month(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_irus_oapen(spark: SparkSession, folder: str) -> DataFrame:
+    """Load OAPEN item reports month by month. The written table keeps every
+    column, the nested ``country`` and ``locations`` lists included (a NULL
+    list stays NULL, an empty one empty); the returned frame shows the flat
+    headline columns of the loaded rows."""
     inp = Inputs(spark, folder)
     table = inp.output("irus_oapen")
     loaders.load_irus_oapen(inp.oapen, table, inp.output("irus_oapen_quarantine"))
     return spark.read.parquet(table).select(
         "ISBN", "book_title", "begin_date", "total_item_requests", "unique_item_requests",
-        "version", "release_date", "country", "locations",
+        "version", "release_date",
     )
 
 
