@@ -31,9 +31,6 @@ ELEVATE_BACK_LINKS = [
     ("Epublication based on (print product)", "Electronic version available as"),
 ]
 
-_EMPTY = F.array()
-
-
 def _arr(c: str) -> Column:
     return F.coalesce(F.col(c), F.array())
 

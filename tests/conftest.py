@@ -41,6 +41,11 @@ def spark():
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def data_dir():
+    return data_root()
+
+
 @pytest.fixture(scope="session")
 def tiny_dir():
     return os.path.join(data_root(), "sf0.001")
