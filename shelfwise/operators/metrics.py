@@ -331,3 +331,17 @@ def worldreader_month(df: DataFrame) -> DataFrame:
         F.sum("value").alias("value"),
         F.array_sort(F.collect_list(F.struct("country_code", "country_name", "value"))).alias("countries"),
     )
+
+
+def other_partners_month(tables: dict[str, DataFrame]) -> DataFrame:
+    """Per partner, ISBN and month: the summed value of each one-figure
+    partner in ``tables`` (partner name -> rows with ISBN13, value and
+    release_date), in one frame with the partner's name."""
+    frames = [
+        simple_partner_month(df).select(F.lit(name).alias("partner"), "isbn13", "release_date", "value")
+        for name, df in tables.items()
+    ]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out

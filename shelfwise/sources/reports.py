@@ -146,19 +146,26 @@ def jstor_publisher_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _table_rows(files: DataFrame) -> DataFrame:
-    """Explode each file's body into rows of a heading -> value map. A short
-    line gives NULL for its missing cells; cells beyond the headings drop."""
+    """Explode each file's body into rows of a heading -> value map. Empty
+    cells and the missing cells of a short line are NULL; cells beyond the
+    headings drop.
+
+    The heading and the line list are computed once per file before the
+    explode: an expression over the file text placed beside the explode
+    would be evaluated again for every line, making the work quadratic in
+    the file size."""
     lines = F.filter(F.split(F.col("body"), r"\r?\n"), lambda x: F.trim(x) != "")
-    exploded = files.select(
+    per_file = files.select(
         FILE, "period_start", "period_end",
         F.transform(F.split(F.get(lines, 0), "\t"), normalised_heading_col).alias("heading"),
-        F.explode(F.slice(lines, 2, F.greatest(F.size(lines) - 1, F.lit(0)))).alias("line"),
+        F.slice(lines, 2, F.greatest(F.size(lines) - 1, F.lit(0))).alias("lines"),
     )
+    exploded = per_file.select(FILE, "period_start", "period_end", "heading", F.explode("lines").alias("line"))
     fields = F.split(F.col("line"), "\t", -1)
     return exploded.select(
         FILE, "period_start", "period_end",
         F.map_from_entries(
-            F.transform("heading", lambda h, i: F.struct(h.alias("k"), F.get(fields, i).alias("v")))
+            F.transform("heading", lambda h, i: F.struct(h.alias("k"), F.nullif(F.get(fields, i), F.lit("")).alias("v")))
         ).alias("m"),
     )
 
@@ -385,7 +392,8 @@ def conform_sales_sheet(raw: DataFrame, headings: Sequence[str]) -> DataFrame:
     missing = [h for h in UCL_SALES_HEADINGS if h not in seen]
     if missing:
         raise ValueError(f"Sales sheet lacks headings {missing}")
-    cells = [F.coalesce(F.trim(F.col(c)), F.lit("")) == "" for c in raw.columns if c != FILE]
+    # Only the sheet's own cells count (not columns a folder layout adds).
+    cells = [F.coalesce(F.trim(F.col(c)), F.lit("")) == "" for c in raw.columns if re.fullmatch(r"_c\d+", c)]
     all_blank = cells[0]
     for b in cells[1:]:
         all_blank = all_blank & b
