@@ -1,0 +1,20 @@
+"""Joining small lookup tables.
+
+A lookup (country list, subject code list, one row per report file) is
+broadcast only after its size is checked: its rows are counted and it is
+broadcast when within the limit, else joined by a shuffle like any table.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Lookup tables larger than this are joined without broadcasting.
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def small_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``df`` marked for broadcast when its row count is within ``limit``;
+    otherwise left for a shuffle join."""
+    return F.broadcast(df) if df.count() <= limit else df
