@@ -39,8 +39,10 @@ def split_invalid_products(products: DataFrame) -> Split:
     and every product sharing a rejected reference is rejected too."""
     raw_ref = F.regexp_extract(F.col(CORRUPT), r"<RecordReference>\s*([^<]*?)\s*</RecordReference>", 1)
     bad = F.col(CORRUPT).isNotNull() | F.col("RecordReference").isNull()
+    # A failed product usually still parses its RecordReference; the raw
+    # text (which may span more than the product) is only a fallback.
     flagged = products.withColumn(
-        "_ref", F.when(F.col(CORRUPT).isNotNull(), raw_ref).otherwise(F.col("RecordReference"))
+        "_ref", F.coalesce(F.col("RecordReference"), F.when(F.col(CORRUPT).isNotNull(), raw_ref))
     )
     bad_refs = flagged.where(bad & (F.col("_ref") != "")).select("_ref").distinct()
     rejected_by_ref = flagged.join(bad_refs.withColumn("_hit", F.lit(True)), "_ref", "left")
