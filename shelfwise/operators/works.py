@@ -193,6 +193,7 @@ class Grouping:
     works: DataFrame      # isbn13, work_id
     families: DataFrame   # isbn13, work_family_id
     errors: DataFrame     # ISBN13, kind, target
+    ids: DataFrame        # ISBN13, work_id, work_family_id (one row per ISBN)
 
 
 def work_edges(onix: DataFrame, nodes: DataFrame, lookup: DataFrame) -> DataFrame:
@@ -286,7 +287,8 @@ def group_works(onix: DataFrame) -> Grouping:
     """Works, families and grouping errors of a catalogue (errors are lazy)."""
     ids = materialize(group_ids(onix), "grouping")
     return Grouping(
-        ids.select("isbn13", "work_id"), ids.select("isbn13", "work_family_id"), grouping_errors(onix)
+        ids.select("isbn13", "work_id"), ids.select("isbn13", "work_family_id"), grouping_errors(onix),
+        ids.select(F.col("isbn13").alias("ISBN13"), "work_id", "work_family_id"),
     )
 
 

@@ -28,7 +28,7 @@ class BookContext:
     def build(cls, spark: SparkSession, folder: str) -> "BookContext":
         inp = Inputs(spark, folder)
         g = works.group_works(inp.onix)
-        ids = product.book_ids(g.works, g.families)
+        ids = g.ids
         return cls(inp, ids, product.book_records(inp.onix))
 
     def metrics(self, partners=None) -> DataFrame:
@@ -41,7 +41,7 @@ def match_partner_jstor(spark: SparkSession, folder: str) -> DataFrame:
     partner table."""
     inp = Inputs(spark, folder)
     g = works.group_works(inp.onix)
-    ids = product.book_ids(g.works, g.families).withColumnRenamed("ISBN13", "eISBN")
+    ids = g.ids.withColumnRenamed("ISBN13", "eISBN")
     matched = inp.jstor.join(ids, "eISBN", "left").select(
         "eISBN", "Country_Name", "Usage_Month", "Total_Item_Requests", "release_date",
         "work_id", "work_family_id",
