@@ -85,7 +85,11 @@ def connected_components(
     ``node`` and ``label``. Edges may name nodes outside ``nodes``; they still
     connect. The result does not depend on edge direction or order.
     """
-    current = materialize(_large_star(_undirected(edges)), "cc-round")
+    # The edge list is written once before the rounds: every round (and the
+    # adaptive re-planning after each of its stages) then plans over a plain
+    # scan instead of the whole plan that produced the edges.
+    both = materialize(_undirected(edges), "cc-edges")
+    current = materialize(_large_star(both), "cc-round")
     for _ in range(max_rounds):
         if _is_star_forest(current):
             break

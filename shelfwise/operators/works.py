@@ -124,66 +124,81 @@ def _lookup_type_for_work(id_type: Column) -> Column:
     )
 
 
-def manifestation_targets(onix: DataFrame) -> DataFrame:
-    """Per record with an ISBN13 and each 'Manifestation of' entry: the raw
-    target text and, where the type needs it, the lookup key to resolve it."""
-    entries = onix.where(F.col("ISBN13").isNotNull()).select(
-        "ISBN13", F.explode("RelatedWorks").alias("rw")
-    ).where(F.col("rw.WorkRelationCode") == MANIFESTATION_OF)
-    best = entries.select("ISBN13", _best_work_identifier(F.col("rw")).alias("b")).where(
-        F.col("b").isNotNull()
-    )
-    return best.select(
-        "ISBN13", F.col("b.id_value").alias("target"),
-        _lookup_type_for_work(F.col("b.id_type")).alias("lookup_type"),
+def _work_entries(related_works: Column) -> Column:
+    """Relation entries of a record's 'Manifestation of' work relations: the
+    best identifier of each, resolved through the lookup when its type needs
+    it, else used as it is."""
+    manif = F.filter(F.coalesce(related_works, F.array()), lambda rw: rw["WorkRelationCode"] == MANIFESTATION_OF)
+    best = F.filter(F.transform(manif, _best_work_identifier), lambda b: b.isNotNull())
+    return F.transform(best, lambda b: F.struct(
+        F.lit("work").alias("relation"), b["id_value"].alias("target"),
+        _lookup_type_for_work(b["id_type"]).alias("lookup_type"), b["id_value"].alias("direct"),
+    ))
+
+
+def _product_entries(related_products: Column, codes: list[str], relation: str) -> Column:
+    """Relation entries of a record's related products carrying one of
+    ``codes``. The target is the first of ISBN13, GTIN_13, DOI and
+    PID_Proprietary; a GTIN or proprietary target is resolved through the
+    lookup, an ISBN13 is used as it is and a DOI resolves to nothing."""
+    wanted = F.array(*[F.lit(c) for c in codes])
+    picked = F.filter(
+        F.coalesce(related_products, F.array()), lambda rp: F.arrays_overlap(rp["ProductRelationCodes"], wanted)
     )
 
+    def entry(rp: Column) -> Column:
+        no_isbn = rp["ISBN13"].isNull()
+        lookup_type = (
+            F.when(no_isbn & rp["GTIN_13"].isNotNull(), F.lit("GTIN_13"))
+            .when(no_isbn & rp["GTIN_13"].isNull() & rp["DOI"].isNull() & rp["PID_Proprietary"].isNotNull(),
+                  F.lit("PID_Proprietary"))
+        )
+        return F.struct(
+            F.lit(relation).alias("relation"),
+            F.coalesce(rp["ISBN13"], rp["GTIN_13"], rp["DOI"], rp["PID_Proprietary"]).alias("target"),
+            lookup_type.alias("lookup_type"),
+            rp["ISBN13"].alias("direct"),
+        )
+
+    return F.filter(F.transform(picked, entry), lambda e: e["target"].isNotNull())
+
+
+def relation_targets(onix: DataFrame) -> DataFrame:
+    """Every relation entry of every record with an ISBN13, read in one pass
+    over the catalogue: (ISBN13, relation, target, lookup_type, direct).
 
-def related_product_targets(onix: DataFrame, codes: list[str]) -> DataFrame:
-    """Per record with an ISBN13 and each RelatedProducts entry carrying one of
-    ``codes``: the target identifier (ISBN13, else GTIN_13, else DOI, else
-    PID_Proprietary) and how to resolve it."""
-    entries = onix.where(F.col("ISBN13").isNotNull()).select(
-        "ISBN13", F.explode("RelatedProducts").alias("rp")
-    ).where(F.arrays_overlap(F.col("rp.ProductRelationCodes"), F.array(*[F.lit(c) for c in codes])))
-    rp = F.col("rp")
-    target = F.coalesce(rp["ISBN13"], rp["GTIN_13"], rp["DOI"], rp["PID_Proprietary"])
-    kind = (
-        F.when(rp["ISBN13"].isNotNull(), F.lit("ISBN13"))
-        .when(rp["GTIN_13"].isNotNull(), F.lit("GTIN_13"))
-        .when(rp["DOI"].isNotNull(), F.lit("DOI"))
-        .when(rp["PID_Proprietary"].isNotNull(), F.lit("PID_Proprietary"))
+    ``relation`` is 'work' for a 'Manifestation of' work relation,
+    'work_product' for a related product with a same-work code and
+    'family_product' for one with an edition code (an entry with codes of
+    both kinds appears under both). Repeated entries stay repeated."""
+    entries = F.concat(
+        _work_entries(F.col("RelatedWorks")),
+        _product_entries(F.col("RelatedProducts"), SAME_WORK_CODES, "work_product"),
+        _product_entries(F.col("RelatedProducts"), SAME_FAMILY_CODES, "family_product"),
     )
-    return entries.select("ISBN13", target.alias("target"), kind.alias("kind")).where(
-        F.col("target").isNotNull()
+    return onix.where(F.col("ISBN13").isNotNull()).select("ISBN13", F.explode(entries).alias("e")).select(
+        "ISBN13", "e.*"
     )
 
 
-def _resolve(targets: DataFrame, lookup: DataFrame, lookup_type: Column, direct: Column) -> DataFrame:
-    """Attach ``resolved``: the lookup result for ids needing one, else
+def _resolve(targets: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Attach ``resolved``: the lookup result for targets needing one, else
     ``direct``. Only rows needing a lookup take part in the join, so the many
     rows without one never pile up under a NULL join key in one task."""
-    keyed = targets.withColumn("_lt", lookup_type)
-    cols = [c for c in targets.columns]
-    looked = keyed.where(F.col("_lt").isNotNull()).join(
-        lookup.select(F.col("id_type").alias("_lt"), F.col("id_value").alias("target"),
+    cols = list(targets.columns)
+    looked = targets.where(F.col("lookup_type").isNotNull()).join(
+        lookup.select(F.col("id_type").alias("lookup_type"), F.col("id_value").alias("target"),
                       F.col("isbn13").alias("resolved")),
-        ["_lt", "target"], "left",
+        ["lookup_type", "target"], "left",
     ).select(*cols, "resolved")
-    plain = keyed.where(F.col("_lt").isNull()).select(*cols, direct.alias("resolved"))
+    plain = targets.where(F.col("lookup_type").isNull()).select(*cols, F.col("direct").alias("resolved"))
     return looked.unionByName(plain)
 
 
-def resolved_manifestations(onix: DataFrame, lookup: DataFrame) -> DataFrame:
-    t = manifestation_targets(onix)
-    return _resolve(t, lookup, F.col("lookup_type"), F.col("target"))
-
-
-def resolved_products(onix: DataFrame, lookup: DataFrame, codes: list[str]) -> DataFrame:
-    t = related_product_targets(onix, codes)
-    lt = F.when(F.col("kind").isin("GTIN_13", "PID_Proprietary"), F.col("kind"))
-    direct = F.when(F.col("kind") == "ISBN13", F.col("target"))
-    return _resolve(t, lookup, lt, direct)
+def resolved_relations(onix: DataFrame, lookup: DataFrame) -> DataFrame:
+    """:func:`relation_targets` with each target resolved to an ISBN13 (or
+    NULL when it names none)."""
+    return _resolve(relation_targets(onix), lookup)
 
 
 @dataclass(frozen=True)
@@ -196,20 +211,20 @@ class Grouping:
     ids: DataFrame        # ISBN13, work_id, work_family_id (one row per ISBN)
 
 
-def work_edges(onix: DataFrame, nodes: DataFrame, lookup: DataFrame) -> DataFrame:
+def work_edges(relations: DataFrame, nodes: DataFrame) -> DataFrame:
     """Same-work edges (src, dst) between catalogue nodes."""
-    m = resolved_manifestations(onix, lookup).select("ISBN13", "resolved")
-    p = resolved_products(onix, lookup, SAME_WORK_CODES).select("ISBN13", "resolved")
-    edges = m.unionByName(p).select(F.col("ISBN13").alias("src"), F.col("resolved").alias("dst"))
+    edges = relations.where(F.col("relation").isin("work", "work_product")).select(
+        F.col("ISBN13").alias("src"), F.col("resolved").alias("dst")
+    )
     return edges.join(nodes.select(F.col("node").alias("dst")), "dst", "left_semi")
 
 
-def family_edges(onix: DataFrame, nodes: DataFrame, lookup: DataFrame) -> DataFrame:
+def family_edges(relations: DataFrame, nodes: DataFrame) -> DataFrame:
     """Edition edges (src, dst) between catalogue nodes."""
-    p = resolved_products(onix, lookup, SAME_FAMILY_CODES).select(
+    edges = relations.where(F.col("relation") == "family_product").select(
         F.col("ISBN13").alias("src"), F.col("resolved").alias("dst")
     )
-    return p.join(nodes.select(F.col("node").alias("dst")), "dst", "left_semi")
+    return edges.join(nodes.select(F.col("node").alias("dst")), "dst", "left_semi")
 
 
 _WORK, _FAMILY = "w|", "f|"
@@ -226,9 +241,9 @@ def group_ids(onix: DataFrame) -> DataFrame:
     text order within a layer is unchanged).
     """
     nodes = catalogue_nodes(onix)
-    lookup = product_id_lookup(onix)
-    same_work = work_edges(onix, nodes, lookup)
-    edition = family_edges(onix, nodes, lookup)
+    relations = resolved_relations(onix, product_id_lookup(onix))
+    same_work = work_edges(relations, nodes)
+    edition = family_edges(relations, nodes)
 
     def tag(df: DataFrame, prefix: str) -> DataFrame:
         return df.select(*[F.concat(F.lit(prefix), F.col(c)).alias(c) for c in df.columns])
@@ -260,16 +275,14 @@ def grouping_errors(onix: DataFrame) -> DataFrame:
     """Relation problems met while grouping works, one row per distinct
     (ISBN13, kind, target)."""
     nodes = catalogue_nodes(onix)
-    lookup = product_id_lookup(onix)
+    relations = resolved_relations(onix, product_id_lookup(onix))
     node_set = nodes.select(F.col("node").alias("resolved"))
-    m = resolved_manifestations(onix, lookup)
-    missing_work = m.join(node_set, "resolved", "left_anti").select(
+    missing_work = relations.where(F.col("relation") == "work").join(node_set, "resolved", "left_anti").select(
         "ISBN13", F.lit("missing_work").alias("kind"), "target"
     )
-    p = resolved_products(onix, lookup, SAME_WORK_CODES)
-    missing_product = p.join(node_set, "resolved", "left_anti").select(
-        "ISBN13", F.lit("missing_product").alias("kind"), "target"
-    )
+    missing_product = relations.where(F.col("relation") == "work_product").join(
+        node_set, "resolved", "left_anti"
+    ).select("ISBN13", F.lit("missing_product").alias("kind"), "target")
     manif = F.filter(
         F.coalesce(F.col("RelatedWorks"), F.array()),
         lambda rw: rw["WorkRelationCode"] == MANIFESTATION_OF,
