@@ -92,6 +92,13 @@ IRUS_FULCRUM = _struct(
     ("release_date", DT),
 )
 
+# Raw MUSE report lines, as read from the monthly files.
+MUSE_REPORT = _struct(
+    ("book_id", S), ("isbn", S), ("isbns", S), ("title", S), ("year", L), ("month", L),
+    ("type", S), ("usage", L), ("country", S), ("country_id", S), ("institution", S),
+    ("institution_ids", S), ("file_month", DT),
+)
+
 MUSE_COUNTRY = _struct(
     ("book_id", S), ("isbn", S), ("title", S), ("type", S), ("usage", L),
     ("country_id", S), ("country", S), ("release_date", DT),

@@ -445,3 +445,32 @@ def read_ucl_sales(spark: SparkSession, path: str, headings: Sequence[str] | Non
     )
     rows = conform_sales_sheet(raw, headings)
     return clean_sales(rows, month_from_path(F.col(FILE)))
+
+
+# ---------------------------------------------------------------------- MUSE
+
+def read_muse_reports(spark: SparkSession, path: str) -> DataFrame:
+    """MUSE monthly report files (CSV with a heading row, gzip-compressed or
+    not; ``..._YYYY_MM`` in the path names the file's month) as raw report
+    lines with ``file_month``, the month end of the file. Either an ``isbn``
+    or an ``isbns`` column may be present; missing columns are NULL.
+    Reshaping into the country and institution tables is done by
+    :mod:`shelfwise.sources.muse`."""
+    raw = spark.read.option("header", True).option("multiLine", True).csv(path)
+    df = raw.select(
+        *[F.col(f"`{c}`").alias(c.strip().lower()) for c in raw.columns],
+        month_from_path(F.col("_metadata.file_path")).alias("file_month"),
+    )
+    return conform_text(df, schemas.MUSE_REPORT)
+
+
+# ---------------------------------------------------------------- IRUS OAPEN
+
+
+def read_irus_oapen(spark: SparkSession, path: str) -> DataFrame:
+    """OAPEN item reports as JSON lines (``..._YYYY_MM`` in the path names the
+    report month), read under the declared schema with the nested country
+    and city lists; ``release_date`` is the report month's last day."""
+    fields = [f for f in schemas.IRUS_OAPEN.fields if f.name != "release_date"]
+    df = spark.read.schema(StructType(fields)).json(path)
+    return df.withColumn("release_date", month_from_path(F.col("_metadata.file_path")))

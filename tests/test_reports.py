@@ -182,3 +182,39 @@ def test_ucl_sales_sheet(spark, scratch_dir):
     assert (a.ISBN13, a.Quantity, a.Sale_Type, a.release_date) == ("9780000000001", 3, "paid", dt.date(2021, 4, 30))
     assert (b.ISBN13, b.Sale_Type, b.Year, b.Month, b.release_date) == (None, None, 2021, 5, dt.date(2021, 5, 31))
     assert a.sheet_month == b.sheet_month == "202105"
+
+
+def test_muse_reports_from_gzip_csv(spark, scratch_dir):
+    import gzip
+
+    folder = os.path.join(scratch_dir, "muse")
+    os.makedirs(folder)
+    text = (
+        "Book_ID,ISBNs,Title,Year,Month,Type,Usage,Country,Country_ID,Institution,Institution_IDs\n"
+        "b1,\"9780000000001, 0306406152\",A BOOK,2022,3,Full Book,4,Peru,PE,,\n"
+        "b2,,Other,2022,3,chapter ,2,Chile,CL,Uni,7\n"
+    )
+    with gzip.open(os.path.join(folder, "muse_2022_03.csv.gz"), "wt") as f:
+        f.write(text)
+    rows = {r.book_id: r for r in reports.read_muse_reports(spark, folder).collect()}
+    assert rows["b1"].isbns == "9780000000001, 0306406152" and rows["b1"].usage == 4
+    assert rows["b1"].file_month == dt.date(2022, 3, 31) and rows["b1"].isbn is None
+    assert rows["b2"].institution == "Uni" and rows["b2"].type == "chapter "
+
+
+def test_irus_oapen_json_lines(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "oapen")
+    os.makedirs(folder)
+    lines = [
+        {"ISBN": "9780000000001", "version": "5", "total_item_requests": 3,
+         "country": [{"name": "Peru", "code": "PE", "total_item_requests": 3}], "locations": [],
+         "extra_field": "dropped"},
+        {"ISBN": None, "version": "5", "country": None},
+    ]
+    with open(os.path.join(folder, "oapen_2023_11.jsonl"), "w") as f:
+        f.write("\n".join(json.dumps(x) for x in lines) + "\n")
+    rows = reports.read_irus_oapen(spark, folder).collect()
+    assert len(rows) == 2 and all(r.release_date == dt.date(2023, 11, 30) for r in rows)
+    first = [r for r in rows if r.ISBN][0]
+    assert first.country[0].code == "PE" and first.locations == []
+    assert "extra_field" not in rows[0].asDict()
