@@ -241,7 +241,8 @@ def group_ids(onix: DataFrame) -> DataFrame:
     text order within a layer is unchanged).
     """
     nodes = catalogue_nodes(onix)
-    relations = resolved_relations(onix, product_id_lookup(onix))
+    # Written once: both layers read it, and their plans stay small.
+    relations = materialize(resolved_relations(onix, product_id_lookup(onix)), "relations")
     same_work = work_edges(relations, nodes)
     edition = family_edges(relations, nodes)
 
