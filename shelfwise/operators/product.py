@@ -14,6 +14,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from shelfwise.operators import onix as onix_ops
 from shelfwise.operators.partners import PartnerSpec, metric_columns
@@ -193,3 +194,32 @@ def book_product(
             F.coalesce("months", empty_months).alias("months"),
         )
     )
+
+
+def extend_schema(base: StructType, field: StructField, parent: str | None = None) -> StructType:
+    """``base`` with ``field`` added at the top level (``parent`` None) or
+    inside the struct, or list of structs, at dotted path ``parent`` (for
+    example ``"months"`` for a partner's month metrics). A field of the same
+    name is replaced. Raises ``KeyError`` when the parent is missing and
+    ``TypeError`` when it holds no struct. Used to state the book table's
+    schema for a chosen set of partners before any data is read."""
+    if parent is None:
+        kept = [f for f in base.fields if f.name != field.name]
+        return StructType(kept + [field])
+    head, _, rest = parent.partition(".")
+    names = [f.name for f in base.fields]
+    if head not in names:
+        raise KeyError(f"No field {head!r} to extend in {names}")
+    out = []
+    for f in base.fields:
+        if f.name != head:
+            out.append(f)
+            continue
+        dtype = f.dataType
+        inner = dtype.elementType if isinstance(dtype, ArrayType) else dtype
+        if not isinstance(inner, StructType):
+            raise TypeError(f"Field {head!r} holds {inner.simpleString()}, not a struct")
+        grown = extend_schema(inner, field, rest or None)
+        new_type = ArrayType(grown, dtype.containsNull) if isinstance(dtype, ArrayType) else grown
+        out.append(StructField(f.name, new_type, f.nullable, f.metadata))
+    return StructType(out)
