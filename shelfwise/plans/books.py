@@ -52,6 +52,7 @@ def match_partner_jstor(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unique_releases(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct release months over the month metrics of the standard partners."""
     inp = Inputs(spark, folder)
     return product.unique_releases(
         product.usage_keys(resolve_partners(DEFAULT_PARTNERS), inp.partner_tables())
@@ -59,6 +60,8 @@ def unique_releases(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def book_list(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per catalogue book: ids, display title, year, publisher and whether any
+    partner reports usage for it."""
     ctx = BookContext.build(spark, folder)
     keys = product.usage_keys(resolve_partners(DEFAULT_PARTNERS), ctx.inp.partner_tables())
     return product.book_list(ctx.records, ctx.ids, keys)
@@ -78,6 +81,7 @@ def book_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def book_metrics_author(spark: SparkSession, folder: str) -> DataFrame:
+    """Per author name and month: number of book rows and summed partner metrics."""
     ctx = BookContext.build(spark, folder)
     return exports.book_metrics_author(ctx.metrics(), ctx.records)
 
@@ -88,14 +92,20 @@ def _subject(spark: SparkSession, folder: str, scheme: str) -> DataFrame:
 
 
 def book_metrics_subject_bic(spark: SparkSession, folder: str) -> DataFrame:
+    """Per top-level BIC subject and month: books and summed partner metrics, with the
+    subject name (NULL for codes missing from the code list)."""
     return _subject(spark, folder, "bic")
 
 
 def book_metrics_subject_bisac(spark: SparkSession, folder: str) -> DataFrame:
+    """Per top-level BISAC subject and month: books and summed partner metrics, with
+    the subject name."""
     return _subject(spark, folder, "bisac")
 
 
 def book_metrics_subject_thema(spark: SparkSession, folder: str) -> DataFrame:
+    """Per top-level Thema subject and month: books and summed partner metrics, with
+    the subject name."""
     return _subject(spark, folder, "thema")
 
 
@@ -104,6 +114,8 @@ def _catalogue_isbns(inp: Inputs) -> DataFrame:
 
 
 def book_metrics_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Per catalogue book, month and country of the country list: each partner's
+    usage, matched by the name or code that partner uses for the country."""
     inp = Inputs(spark, folder)
     return exports.book_metrics_country(
         _catalogue_isbns(inp), inp.countries, inp.sales, inp.jstor, inp.muse_country, inp.oapen
@@ -111,6 +123,8 @@ def book_metrics_country(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def book_metrics_city(spark: SparkSession, folder: str) -> DataFrame:
+    """Per catalogue book, month and city: OAPEN usage merged across report rows,
+    with the city's coordinates."""
     inp = Inputs(spark, folder)
     return exports.book_metrics_city(_catalogue_isbns(inp), inp.oapen)
 
@@ -129,6 +143,8 @@ def book_metrics_institution(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def work_usage_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Per work family and month: usage summed across every partner and every
+    edition in the family."""
     return product.work_usage_totals(BookContext.build(spark, folder).metrics())
 
 

@@ -74,23 +74,29 @@ def split_invalid_onix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def conform_onix_titles(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product record: display title, subtitle, publication year and strict
+    publication date."""
     return onix.conform_titles(Inputs(spark, folder).onix)
 
 
 def conform_onix_subjects(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product record: subject codes split by scheme and the cleaned keyword list."""
     return onix.conform_subjects(Inputs(spark, folder).onix)
 
 
 def top_level_subjects(spark: SparkSession, folder: str) -> DataFrame:
+    """Per book: distinct top-level BIC, BISAC and Thema codes."""
     return onix.top_level_subjects(Inputs(spark, folder).onix)
 
 
 def subject_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Each product subject code with its name from the code lists; unknown codes drop."""
     inp = Inputs(spark, folder)
     return onix.subject_names(inp.onix, inp.subject_lookups)
 
 
 def dedupe_books(spark: SparkSession, folder: str) -> DataFrame:
+    """One conformed book record per ISBN13 (a stated order decides which record)."""
     return onix.dedupe_books(Inputs(spark, folder).onix)
 
 
@@ -98,14 +104,19 @@ def dedupe_books(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dedupe_products(spark: SparkSession, folder: str) -> DataFrame:
+    """One catalogue record per ISBN13; surplus records are reported as errors."""
     return works.dedupe_products(Inputs(spark, folder).onix)
 
 
 def product_id_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """GTIN-13 and proprietary product ids mapped to the ISBN13 of the record
+    carrying them."""
     return works.product_id_lookup(Inputs(spark, folder).onix)
 
 
 def preferred_product_id(spark: SparkSession, folder: str) -> DataFrame:
+    """Each record's preferred product identifier and its type (ISBN13, GTIN_13,
+    DOI, then proprietary id)."""
     return works.preferred_product_id(Inputs(spark, folder).onix)
 
 
@@ -128,6 +139,7 @@ def work_grouping_errors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def work_size_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of works and of families by how many ISBNs they hold."""
     g = works.group_works(Inputs(spark, folder).onix)
     return works.work_size_distribution(g.works, g.families)
 
@@ -143,18 +155,23 @@ def crossref_filter_isbn(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def conform_doi(spark: SparkSession, folder: str) -> DataFrame:
+    """DOI records cleaned: upper-cased trimmed DOI, publication year and month from
+    the issued date parts."""
     return crossref.conform_doi(Inputs(spark, folder).crossref)
 
 
 def doi_isbns(spark: SparkSession, folder: str) -> DataFrame:
+    """Per DOI record: its ISBNs normalised to ISBN-13."""
     return crossref.doi_isbns(Inputs(spark, folder).crossref)
 
 
 def book_doi_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Per normalised ISBN: DOIs of its book-level records and of its chapters."""
     return crossref.book_doi_links(Inputs(spark, folder).crossref)
 
 
 def doi_prefixes(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct cleaned DOIs of the catalogue with their registrant prefix."""
     return crossref.doi_prefixes(Inputs(spark, folder).onix)
 
 
@@ -162,10 +179,13 @@ def doi_prefixes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def invalid_isbns(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalogue records whose ISBN13 is not a valid ISBN-13."""
     return quality.invalid_isbns(Inputs(spark, folder).onix)
 
 
 def onix_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Completeness of the catalogue: row count and the number of records lacking
+    each key field."""
     return quality.onix_profile(Inputs(spark, folder).onix)
 
 
@@ -184,9 +204,12 @@ def normalised_isbns(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unmatched_isbns(spark: SparkSession, folder: str) -> DataFrame:
+    """Partner ISBNs matching no work or family of the catalogue, with a title,
+    per partner."""
     inp = Inputs(spark, folder)
     return quality.unmatched_isbns(inp.usage_tables(), works.catalogue_nodes(inp.onix))
 
 
 def jstor_isbn_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Per JSTOR release: usage rows whose eISBN is missing, invalid or valid."""
     return quality.jstor_isbn_quality(Inputs(spark, folder).jstor)

@@ -36,6 +36,8 @@ def google_books_sales_month_check(spark: SparkSession, folder: str) -> DataFram
 
 
 def load_jstor_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Load JSTOR country usage month by month under the declared schema; rows
+    missing required fields are quarantined and re-loaded months replaced."""
     inp = Inputs(spark, folder)
     table = inp.output("jstor_country")
     loaders.load_jstor_country(inp.jstor, table, inp.output("jstor_country_quarantine"))
@@ -46,6 +48,8 @@ def load_jstor_country(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def jstor_report_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Per JSTOR release: the usage months its rows report and whether that is
+    exactly the release month."""
     return loaders.jstor_report_month(Inputs(spark, folder).jstor)
 
 
@@ -87,6 +91,7 @@ def ingest_muse_institution(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def muse_report_month_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Per MUSE monthly file: whether every line carries the file's year and month."""
     return muse.muse_report_month_check(Inputs(spark, folder).muse_report)
 
 
@@ -94,6 +99,7 @@ def muse_report_month_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def list_release_partitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Per usage table: its loaded monthly releases, newest first, with row counts."""
     return partitions.release_counts(Inputs(spark, folder).usage_tables(), RELEASE_COLUMN)
 
 
@@ -108,30 +114,38 @@ def check_freshness(spark: SparkSession, folder: str, run_date: dt.date | None =
 
 
 def google_books_sales_month_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Per book and month: Google Books units sold in total and per country of sale."""
     return metrics.google_books_sales_month(Inputs(spark, folder).sales)
 
 
 def jstor_country_month_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Per eISBN and month: JSTOR item requests in total and per country name."""
     return metrics.jstor_country_month(Inputs(spark, folder).jstor)
 
 
 def jstor_book_metadata(spark: SparkSession, folder: str) -> DataFrame:
+    """Per eISBN: descriptive JSTOR metadata, the largest value seen of each field."""
     return metrics.jstor_book_metadata(Inputs(spark, folder).jstor)
 
 
 def muse_country_month_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ISBN and month: MUSE full-book and chapter usage per country."""
     return metrics.muse_country_month(Inputs(spark, folder).muse_country)
 
 
 def muse_institution_month_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ISBN and month: MUSE full-book and chapter usage per institution."""
     return metrics.muse_institution_month(Inputs(spark, folder).muse_institution)
 
 
 def irus_oapen_month_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Per book and month: OAPEN totals of the five usage counts and the latest
+    report version."""
     return metrics.irus_oapen_month(Inputs(spark, folder).oapen)
 
 
 def irus_oapen_country_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Per book, month and country name: OAPEN counts merged across report rows."""
     return metrics.irus_oapen_country_month(Inputs(spark, folder).oapen)
 
 
@@ -139,20 +153,25 @@ def irus_oapen_country_month(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def late_usage_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Per partner and release: rows reporting an earlier usage month than the release."""
     return usage.late_usage_rows(Inputs(spark, folder).usage_tables())
 
 
 def top_books_per_month(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most requested JSTOR books of each release month."""
     return usage.top_books_per_month(Inputs(spark, folder).jstor)
 
 
 def usage_month_over_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Per JSTOR book and month: requests, the previous month's requests and the change."""
     return usage.usage_month_over_month(Inputs(spark, folder).jstor)
 
 
 def approx_books_per_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate number of distinct books read per JSTOR country name and month."""
     return usage.approx_books_per_country(Inputs(spark, folder).jstor)
 
 
 def approx_request_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate quartiles of monthly requests per book, per release month."""
     return usage.approx_request_quantiles(Inputs(spark, folder).jstor)
