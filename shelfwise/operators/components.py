@@ -50,15 +50,15 @@ def _small_star(edges: DataFrame) -> DataFrame:
         F.least("a", "b").alias("u"), F.greatest("a", "b").alias("v")
     ).where(F.col("u") != F.col("v"))
     best = oriented.groupBy("u").agg(F.max("v").alias("m"))
-    members = oriented.select("u", F.col("v").alias("w")).unionByName(
-        oriented.select("u", F.col("u").alias("w")).distinct()
-    )
-    return (
-        members.join(best, "u")
-        .select(F.col("w").alias("a"), F.col("m").alias("b"))
-        .where(F.col("a") != F.col("b"))
-        .distinct()
+    # Each edge (u, v) attaches both v and u to m(u); the repeats of (u, m(u))
+    # are removed by the final distinct, so u needs no separate member list.
+    pairs = oriented.join(best, "u").select(
+        F.explode(F.array(
+            F.struct(F.col("v").alias("a"), F.col("m").alias("b")),
+            F.struct(F.col("u").alias("a"), F.col("m").alias("b")),
+        )).alias("p")
     )
+    return pairs.select("p.a", "p.b").where(F.col("a") != F.col("b")).distinct()
 
 
 def _is_star_forest(edges: DataFrame) -> bool:
