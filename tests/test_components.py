@@ -62,3 +62,14 @@ def test_random_graphs(spark, seed):
     rnd.shuffle(path)
     edges += list(zip(path, path[1:]))
     assert run(spark, nodes, edges) == brute_force(nodes, edges)
+
+
+def test_hub_with_many_neighbours_and_a_tail(spark):
+    # one node holding most edges, as a hot key would, plus a chain leaving it
+    hub = "h"
+    leaves = [f"l{i:04d}" for i in range(600)]
+    chain = [f"c{i:03d}" for i in range(40)]
+    edges = [(hub, x) for x in leaves] + [(hub, chain[0])] + list(zip(chain, chain[1:]))
+    edges += [("z1", "z2")]
+    nodes = [hub, *leaves, *chain, "z1", "z2", "alone"]
+    assert run(spark, nodes, edges) == brute_force(nodes, edges)
