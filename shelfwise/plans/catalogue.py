@@ -33,8 +33,8 @@ def dedupe_related_products(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def elevate_related_products(spark: SparkSession, folder: str) -> DataFrame:
-    """Related editions raised to products, appended to the conditioned
-    catalogue written under ``onix_conditioned``."""
+    """Related editions raised to products, appended to the
+    catalogue written under ``onix_with_raised``."""
     inp = Inputs(spark, folder)
     raised = onix.elevate_related(inp.onix).checkpoint()
     catalogue = inp.onix.unionByName(onix.raised_products(inp.onix, raised))
