@@ -178,12 +178,15 @@ EXPORTS = [
 ]
 
 
-def onix_analysis_run(spark: SparkSession, folder: str) -> DataFrame:
+def onix_analysis_run(spark: SparkSession, folder: str, partners: list[str] | None = None) -> DataFrame:
     """The monthly analysis run: group works, filter DOI data, match partners,
-    build and write the book table, write every export, publish latest copies.
+    build and write the book table, write the exports, publish latest copies.
 
-    Each shared stage is written once and re-read by the stages after it.
-    Returns one row per written export with its row count.
+    ``partners`` picks among the standard platforms (default: all four).
+    Exports follow the partners present: the city export needs OAPEN and the
+    institution exports need MUSE. Each shared stage is written once and
+    re-read by the stages after it. Returns one row per written export with
+    its row count.
     """
     inp = Inputs(spark, folder)
     out = inp.output
@@ -196,7 +199,12 @@ def onix_analysis_run(spark: SparkSession, folder: str) -> DataFrame:
         spark.read.parquet(out("run", "onix_workfamilyid_isbn")),
     )
     crossref.filter_crossref(inp.crossref, inp.onix).write.mode("overwrite").parquet(out("run", "crossref_filtered"))
-    specs = resolve_partners(DEFAULT_PARTNERS)
+    chosen = partners or DEFAULT_PARTNERS
+    unknown = sorted(set(chosen) - set(DEFAULT_PARTNERS))
+    if unknown:
+        raise ValueError(f"The analysis run takes partners among {DEFAULT_PARTNERS}, not {unknown}")
+    specs = resolve_partners(chosen)
+    names = {spec.name for spec in specs}
     tables = inp.partner_tables()
     for spec in specs:
         matched = spec.rows(tables[spec.name]).drop("release_date").join(
@@ -217,7 +225,6 @@ def onix_analysis_run(spark: SparkSession, folder: str) -> DataFrame:
     )
     bp.write.mode("overwrite").parquet(out("run", "book_product"))
     keys = product.usage_keys(specs, tables)
-    institution = exports.book_metrics_institution(ids, inp.muse_institution)
     tables_out = {
         "book_list": product.book_list(records, ids, keys),
         "book_metrics_author": exports.book_metrics_author(metrics_df, records),
@@ -226,10 +233,13 @@ def onix_analysis_run(spark: SparkSession, folder: str) -> DataFrame:
         "book_metrics_subject_thema": exports.book_metrics_subject(metrics_df, records, inp.subject_lookups["thema"], "thema"),
         "book_metrics_country": exports.book_metrics_country(
             records.select("ISBN13"), inp.countries, inp.sales, inp.jstor, inp.muse_country, inp.oapen),
-        "book_metrics_city": exports.book_metrics_city(records.select("ISBN13"), inp.oapen),
-        "book_metrics_institution": institution,
-        "book_institution_list": exports.institution_list(institution),
     }
+    if "irus_oapen" in names:
+        tables_out["book_metrics_city"] = exports.book_metrics_city(records.select("ISBN13"), inp.oapen)
+    if "muse_country" in names:
+        institution = exports.book_metrics_institution(ids, inp.muse_institution)
+        tables_out["book_metrics_institution"] = institution
+        tables_out["book_institution_list"] = exports.institution_list(institution)
     dated = {"book_metrics": out("run", "book_metrics")}
     for name, df in tables_out.items():
         df.write.mode("overwrite").parquet(out("run", name))
