@@ -1,0 +1,24 @@
+"""Lookups are broadcast only within the row limit; beyond it they are joined
+by a shuffle like any table."""
+
+from __future__ import annotations
+
+from shelfwise.operators.lookups import small_side
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_broadcast_within_limit_and_shuffle_beyond(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        facts = spark.range(0, 5000).withColumnRenamed("id", "k")
+        lookup = spark.range(0, 50).withColumnRenamed("id", "k")
+        small = facts.join(small_side(lookup, limit=100), "k")
+        big = facts.join(small_side(lookup, limit=10), "k")
+        assert "BroadcastHashJoin" in _plan(small)
+        assert "BroadcastHashJoin" not in _plan(big)
+        assert small.count() == big.count() == 50
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
