@@ -56,12 +56,16 @@ def table_path(spark: SparkSession, source: str, *parts: str) -> str:
     return "/".join([output_root(spark), namespace_for(source), *parts])
 
 
+def run_folder(spark: SparkSession, label: str) -> str:
+    """A folder name below the checkpoint directory that no other call gets."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/shelfwise-stages/{label}-{uuid.uuid4().hex}"
+
+
 def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
     """Write ``df`` as Parquet under the shared checkpoint directory and read
     it back: cuts the lineage with a single job, and a lost executor later
     re-reads the stage instead of recomputing it. Stage folders are unique per
     call and belong to this run."""
-    spark = df.sparkSession
-    path = f"{checkpoint_dir(spark).rstrip('/')}/shelfwise-stages/{label}-{uuid.uuid4().hex}"
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    path = run_folder(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
