@@ -52,10 +52,12 @@ class RangeHashes:
         back = _powers_of(_INVERSE, len(self.sums))
         return mix((self.sums[ends] - self.sums[starts]) * back[starts])
 
-    def windows(self, length: int) -> np.ndarray:
-        """Hash of every full window of ``length`` values, by its start."""
+    def windows(self, length: int, first: int = 0, last: int | None = None) -> np.ndarray:
+        """Hash of every full window of ``length`` values, by its start; or of
+        those that start from ``first`` up to before ``last``."""
         count = max(len(self.sums) - length, 0)
-        return mix((self.sums[length:] - self.sums[:count]) * _powers_of(_INVERSE, count))
+        last = count if last is None else min(last, count)
+        return mix((self.sums[first + length : last + length] - self.sums[first:last]) * _powers_of(_INVERSE, count)[first:last])
 
 
 def byte_hashes(data: np.ndarray) -> RangeHashes:

@@ -32,6 +32,7 @@ from shelfwise.llm.key_passes import Answers, KeyPasses, chunk_texts, text_chunk
 
 LENGTH = 200
 CELL = 17
+BLOCK = 1 << 15
 PLACE_BITS = 31  # a text has fewer than 2**31 bytes
 SPANS = "array<struct<start:bigint,length:bigint>>"
 
@@ -65,17 +66,22 @@ class Runs:
         none = np.zeros(0, np.int64)
         if len(data) < length:
             return cls(hashes, length, none, none, none)
-        pieces = hashes.windows(piece)
-        places = np.arange(len(pieces), dtype=_U)
-        low = _U((1 << PLACE_BITS) - 1)
-        owner = (least_in_windows(pieces & ~low | places, length - piece + 1) & low).astype(np.int64)
-        fits = flat_text.covered(offsets[:-1], np.maximum(np.diff(offsets) - length + 1, 0), len(data))[: len(owner)]
-        starts = np.flatnonzero(fits)
-        if not len(starts):
-            return cls(hashes, length, none, none, none)
-        new = np.append(True, np.diff(owner[starts]) != 0)  # the last suffixes of a text and the next text's have no digit in common
-        last = starts[np.append(new[1:], True)]
-        return cls(hashes, length, starts[new], last, owner[starts[new]])
+        low, width = _U((1 << PLACE_BITS) - 1), length - piece + 1
+        owner = np.empty(len(data) - length + 1, np.int64)
+        for start in range(0, len(owner), BLOCK):  # blocks that fit the processor's cache
+            end = min(start + BLOCK, len(owner))
+            pieces = hashes.windows(piece, start, end + width - 1)
+            places = np.arange(start, start + len(pieces), dtype=_U)
+            owner[start:end] = least_in_windows(pieces & ~low | places, width) & low
+        fits = np.zeros(len(owner) + 1, bool)
+        for start, end in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True):
+            fits[start : max(end - length + 1, start)] = True
+        # The last suffix of a text and the first of the next one have no digit in common.
+        edge = np.ones(len(owner) + 1, bool)
+        np.not_equal(owner[1:], owner[:-1], out=edge[1:-1])
+        first = np.flatnonzero(fits[:-1] & (edge[:-1] | np.append(True, ~fits[:-2])))
+        last = np.flatnonzero(fits[:-1] & (edge[1:] | ~fits[1:]))
+        return cls(hashes, length, first, last, owner[first])
 
     def digits(self) -> tuple[np.ndarray, np.ndarray]:
         """First pass: keys of the digits, and of the runs' whole texts."""

@@ -15,8 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm import flat_text
-from shelfwise.llm.tokens import WordEncoder
+from shelfwise.llm import flat_text, tokens
 
 #: Where a token that crosses a boundary counts: in the section of its first or of its last byte.
 RULES = ("first", "last")
@@ -34,7 +33,7 @@ def section_tokens(docs: DataFrame, tokenizer: str, rule: str = "first") -> Data
         raise ValueError(f"rule must be one of {RULES}")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer)
+        encoder = tokens.encoder(tokenizer)
         for batch in batches:
             row = 0
             for ids, counts in encoder.encode(batch.column(1)):

@@ -26,8 +26,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.context import materialize, run_folder
+from shelfwise.llm import tokens
 from shelfwise.llm.shared_files import new_file, read_range
-from shelfwise.llm.tokens import WordEncoder
 
 MAGIC = b"TOKRANS1"
 END_ID = 2
@@ -36,7 +36,9 @@ BLOCK_IDS, FILE_IDS = 1 << 20, 1 << 25
 STATES, STEPS_LEAST = 4096, 256
 SCALE = 20
 _U = np.uint64
-_LOW, _WORD, _MASK = _U(1 << 31), _U(32), _U((1 << SCALE) - 1)
+_WORD, _MASK = _U(32), _U((1 << SCALE) - 1)
+#: States stay between 2**20 and 2**52, where division of floating-point numbers is exact.
+_LOW = _U(1 << SCALE)
 HEAD = struct.Struct("<IIIII")
 PLACES = "array<struct<offset:bigint,length:bigint,before:bigint>>"
 FILE_ROW = pa.schema([("file", pa.string()), ("part", pa.int64()), ("n_ids", pa.int64()), ("blocks", pa.list_(pa.struct([(k, pa.int64()) for k in ("offset", "length", "before")])))])
@@ -82,11 +84,11 @@ def encode_ids(ids: np.ndarray, table: Frequencies) -> tuple[int, bytes]:
     for first in range((max(len(ids), 1) - 1) // states * states, -1, -states):
         step = ids[first : first + states]
         each, start, now = table.each[step], table.start[step], x[: len(step)]
-        full = now >= each << _U(63 - SCALE)
+        full = now >= each << _WORD
         words.append(now[full].astype("<u4"))
         now = np.where(full, now >> _WORD, now)
-        above, rest = np.divmod(now, np.maximum(each, _U(1)))
-        x[: len(step)] = (above << _U(SCALE)) + rest + start
+        above = (now / each).astype(_U)
+        x[: len(step)] = (above << _U(SCALE)) + now - above * each + start
     return states, x.astype("<u8").tobytes() + b"".join(w.tobytes() for w in reversed(words))
 
 
@@ -128,8 +130,8 @@ def unpack_block(data: bytes, table: Frequencies) -> tuple[list[int | None], np.
 def _write_file(uri: str, texts: list[tuple[int | None, np.ndarray]], size: int) -> list[dict]:
     """Write one file; the places of its blocks."""
     counts = np.zeros(size, np.int64)
-    for _, ids in texts:
-        counts += np.bincount(ids, minlength=size)
+    for k in range(0, len(texts), 500):
+        counts += np.bincount(np.concatenate([ids for _, ids in texts[k : k + 500]]), minlength=size)
     table, places, block, held, before = Frequencies(counts), [], [], 0, 0
     packed = table.pack()
     with new_file(uri) as out:
@@ -156,7 +158,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, texts, held, part = WordEncoder(tokenizer), [], 0, TaskContext.get().partitionId() << 32
+        encoder, texts, held, part = tokens.encoder(tokenizer), [], 0, TaskContext.get().partitionId() << 32
 
         def flush() -> pa.RecordBatch:
             uri = f"{folder}/part-{part >> 32:06d}-{part & 0xFFFFFFFF:06d}.tok"
