@@ -7,6 +7,7 @@ import uuid
 from contextlib import contextmanager
 
 from pyarrow import fs
+from pyspark.sql import DataFrame
 
 
 def locate(uri: str) -> tuple[fs.FileSystem, str]:
@@ -16,6 +17,13 @@ def locate(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(uri)
 
 
+def spread(places: DataFrame, *columns: str) -> DataFrame:
+    """Deal out rows that say what to read, in order of ``columns``. They are
+    small, so Spark would put them in few tasks if it went by their size."""
+    parts = int(places.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return places.repartitionByRange(parts, *columns).sortWithinPartitions(*columns)
+
+
 @contextmanager
 def new_file(uri: str):
     """Write a file that appears under its name only when it is whole, so that

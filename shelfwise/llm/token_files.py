@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.context import materialize, run_folder
 from shelfwise.llm import tokens
-from shelfwise.llm.shared_files import new_file, read_range
+from shelfwise.llm.shared_files import new_file, read_range, spread
 
 MAGIC = b"TOKRANS1"
 END_ID = 2
@@ -209,8 +209,7 @@ def read_token_files(files: DataFrame) -> DataFrame:
                     ["doc_id", "start", "n_tokens", "ids_crc32", "ids"],
                 )
 
-    spread = blocks.repartition("file", "offset").sortWithinPartitions("file", "offset")
-    return spread.mapInArrow(run, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint, ids binary")
+    return spread(blocks, "file", "offset").mapInArrow(run, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint, ids binary")
 
 
 def token_files(docs: DataFrame, tokenizer: str, end_id: int = END_ID) -> DataFrame:

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.context import materialize, run_folder
-from shelfwise.llm.shared_files import locate, new_file, read_range
+from shelfwise.llm.shared_files import locate, new_file, read_range, spread
 
 FILE_BYTES = 256 << 20
 BLOCK_CAPTURES = 1000
@@ -211,7 +211,7 @@ def find_captures(urls: DataFrame, index: DataFrame) -> DataFrame:
         yield from _tables((dict(zip(names, row, strict=True)) for key in wanted for row in reader.find(key)), CAPTURE, 10_000)
 
     wanted = urls.select(F.col("url").cast("string")).mapInArrow(keys, "key string").distinct()
-    return wanted.repartitionByRange("key").sortWithinPartitions("key").mapInArrow(search, CAPTURE)
+    return spread(wanted, "key").mapInArrow(search, CAPTURE)
 
 
 def read_records(captures: DataFrame) -> DataFrame:
@@ -229,8 +229,7 @@ def read_records(captures: DataFrame) -> DataFrame:
 
         yield from _tables(records(), RECORD)
 
-    spread = captures.select("file", "offset", "length").repartitionByRange("file", "offset").sortWithinPartitions("file", "offset")
-    return spread.mapInArrow(run, RECORD)
+    return spread(captures.select("file", "offset", "length"), "file", "offset").mapInArrow(run, RECORD)
 
 
 def archive_pages(pages: DataFrame, min_revisit_bytes: int = MIN_REVISIT_BYTES) -> DataFrame:
