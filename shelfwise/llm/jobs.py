@@ -56,7 +56,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its figures, and whether it is kept after lines frequent in its source are removed."""
-    return quality_rules.quality_figures(_table(spark, folder, "documents"))
+    return quality_rules.quality_figures(_table(spark, folder, "documents")).drop("boilerplate_lines")
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:

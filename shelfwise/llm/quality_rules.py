@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.context import materialize
 from shelfwise.llm import flat_text
 
 #: A document with fewer words is rejected.
@@ -51,6 +52,12 @@ def _again(owner: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return later, any_
 
 
+def line_hashes(part: flat_text.Slice, found: flat_text.Pieces, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Hashes of normalised lines, each given by its first word and the one after its last."""
+    words = flat_text.RangeHashes(flat_text.byte_hashes(NORMAL[part.data]).of(found.starts, found.ends))
+    return words.of(first, last).view(np.int64)
+
+
 def figures(part: flat_text.Slice) -> list[pa.Array]:
     """The columns of ``FIGURES`` for the texts of a slice."""
     found = flat_text.words(part, SPACES)
@@ -71,8 +78,7 @@ def figures(part: flat_text.Slice) -> list[pa.Array]:
     dup = np.zeros(len(line_owner), bool)
     dup[wordy] = _again(line_owner[wordy], exact.of(rows.starts[wordy], rows.ends[wordy]))[0]
 
-    normal = flat_text.RangeHashes(flat_text.byte_hashes(NORMAL[part.data]).of(found.starts, found.ends))
-    line = normal.of(first[wordy], last[wordy]).view(np.int64)
+    line = line_hashes(part, found, first[wordy], last[wordy])
     size, line_owner = (last - first)[wordy], line_owner[wordy]
     bounds = np.searchsorted(line_owner, np.arange(len(n_words) + 1))
     longest = np.zeros(len(n_words), np.int64)
@@ -101,17 +107,17 @@ def quality_figures(
     max_line_documents: int = MAX_LINE_DOCUMENTS,
     min_words_left: float = MIN_WORDS_LEFT,
 ) -> DataFrame:
-    """Per document: its figures, ``n_boilerplate_words`` (words in lines above
-    the host's limit), ``base_failed`` and ``kept``.
+    """Per document: its figures, ``base_failed``, ``kept``, and the lines above
+    the host's limit, as hashes (``boilerplate_lines``, null for none) and their words in all.
 
     ``docs`` has ``doc_id``, ``text`` and the column named by ``host``; other
     columns are ignored. A null text is an empty one, and has no words, so it
     fails. Documents without a host form one host. Repeated rows are judged each
-    for itself and count once for their lines. The texts are read twice and never shuffled:
+    for itself and count once for their lines. The texts are read once and never shuffled:
     only line hashes are.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), F.col(host).cast("string").alias("host"), F.col("text").cast("string"))
-    measured = texts.mapInArrow(_measure, f"doc_id bigint, host string, {FIGURES}")
+    measured = materialize(texts.mapInArrow(_measure, f"doc_id bigint, host string, {FIGURES}"), "quality-figures")
     lines = measured.select("host", "longest_line", F.explode(F.array_distinct("lines.line")).alias("line"))
     frequent = (
         lines.distinct()
@@ -124,7 +130,7 @@ def quality_figures(
     removed = (
         own.join(frequent, (own.host.eqNullSafe(frequent.host)) & (own.line == frequent.line), "left_semi")
         .groupBy("doc_id")
-        .agg(F.sum("n_words").alias("n_boilerplate_words"))
+        .agg(F.sum("n_words").alias("n_boilerplate_words"), F.collect_set("line").alias("boilerplate_lines"))
     )
     failed = failed_base(F.col("n_words"), F.col("n_repeat_words"))
     boilerplate = F.coalesce("n_boilerplate_words", F.lit(0))
@@ -133,10 +139,31 @@ def quality_figures(
         failed.alias("base_failed"),
         (~failed & (F.col("n_words") - boilerplate >= min_words_left * F.col("n_words"))).alias("kept"),
         boilerplate.alias("n_boilerplate_words"),
+        "boilerplate_lines",
     )
 
 
+def without_lines(text: str, hashes: list[int]) -> str:
+    """A text without the lines that have the given hashes."""
+    (part,) = flat_text.slices(pa.array([text]))
+    found, rows = flat_text.words(part, SPACES), flat_text.lines(part)
+    first, last = np.searchsorted(found.starts, rows.starts), np.searchsorted(found.starts, rows.ends)
+    gone = (last > first) & np.isin(line_hashes(part, found, first, last), hashes)
+    return "\n".join(line for line, out in zip(text.split("\n"), gone, strict=True) if not out)
+
+
 def keep_good(docs: DataFrame, **limits) -> DataFrame:
-    """The documents that pass every rule, with all their columns. A document
-    without id can't be judged and goes."""
-    return docs.join(quality_figures(docs, **limits).where("kept").select("doc_id").distinct(), "doc_id", "left_semi")
+    """The documents that pass every rule, with all their columns, and without
+    the lines above their host's limit. A document without id can't be judged and goes."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lines = batch.column(batch.num_columns - 1)
+            columns = dict(zip(docs.columns, batch.columns, strict=False))
+            if lines.null_count < len(lines):
+                texts = zip(columns["text"].to_pylist(), lines.to_pylist(), strict=True)
+                columns["text"] = pa.array([without_lines(t, own) if own else t for t, own in texts], columns["text"].type)
+            yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
+
+    good = quality_figures(docs, **limits).where("kept").select("doc_id", F.col("boilerplate_lines").alias("_lines")).dropDuplicates(["doc_id"])
+    return docs.join(good, "doc_id").select(*docs.columns, "_lines").mapInArrow(run, docs.schema)
