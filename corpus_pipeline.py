@@ -9,6 +9,7 @@ the next stage's documents. All stages but the last return the columns of
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfwise.context import materialize
 from shelfwise.llm import decontamination, ngram_join, quality_rules, source_mix, token_files
@@ -16,8 +17,9 @@ from shelfwise.llm.tokens import tokenizer_file
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that are short, repeat themselves, or are boilerplate of their source."""
-    return quality_rules.keep_good(docs)
+    """Drop documents that are short, repeat themselves, or are boilerplate of
+    their source; cut such boilerplate lines from the others."""
+    return quality_rules.keep_good(docs).withColumn("n_chars", F.length("text").cast("bigint")).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
