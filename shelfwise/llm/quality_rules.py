@@ -156,14 +156,16 @@ def keep_good(docs: DataFrame, **limits) -> DataFrame:
     """The documents that pass every rule, with all their columns, and without
     the lines above their host's limit. A document without id can't be judged and goes."""
 
+    names = docs.columns
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lines = batch.column(batch.num_columns - 1)
-            columns = dict(zip(docs.columns, batch.columns, strict=False))
+            columns = dict(zip(names, batch.columns, strict=False))
             if lines.null_count < len(lines):
                 texts = zip(columns["text"].to_pylist(), lines.to_pylist(), strict=True)
                 columns["text"] = pa.array([without_lines(t, own) if own else t for t, own in texts], columns["text"].type)
             yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
     good = quality_figures(docs, **limits).where("kept").select("doc_id", F.col("boilerplate_lines").alias("_lines")).dropDuplicates(["doc_id"])
-    return docs.join(good, "doc_id").select(*docs.columns, "_lines").mapInArrow(run, docs.schema)
+    return docs.join(good, "doc_id").select(*names, "_lines").mapInArrow(run, docs.schema)

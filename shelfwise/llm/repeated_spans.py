@@ -165,6 +165,8 @@ def remove_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """``docs`` with the given spans cut from their texts. Bytes that no longer
     make a character, because a span ended within it, become a replacement mark."""
 
+    names = docs.columns
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = []
@@ -176,8 +178,8 @@ def remove_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
                         at = span["start"] + span["length"]
                     text = b"".join([*kept, data[at:]]).decode(errors="replace")
                 texts.append(text)
-            columns = [pa.array(texts, pa.string()) if name == "text" else batch.column(name) for name in docs.columns]
-            yield pa.RecordBatch.from_arrays(columns, docs.columns)
+            columns = [pa.array(texts, pa.string()) if name == "text" else batch.column(name) for name in names]
+            yield pa.RecordBatch.from_arrays(columns, names)
 
     own = spans.where(F.size("spans") > 0).select("doc_id", F.col("spans").alias("_spans")).dropDuplicates(["doc_id"])
-    return docs.join(own, "doc_id", "left").select(*docs.columns, "_spans").mapInArrow(run, docs.schema)
+    return docs.join(own, "doc_id", "left").select(*names, "_spans").mapInArrow(run, docs.schema)
