@@ -169,8 +169,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
             names, row = batch.column(0).to_pylist(), 0
             for ids, counts in encoder.encode(batch.column(1)):
                 for own in np.split(ids, np.cumsum(counts)[:-1]):
-                    # Ids of common vocabularies fit 16 bits: half the memory while a file fills.
-                    texts.append((names[row], np.append(own, end_id).astype(np.uint16 if encoder.size <= 1 << 16 else np.uint32)))
+                    texts.append((names[row], np.append(own, own.dtype.type(end_id))))
                     held, row = held + len(own) + 1, row + 1
                     if held >= FILE_IDS:
                         yield flush()

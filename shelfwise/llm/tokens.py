@@ -23,7 +23,7 @@ _WHITE = r"[\s\v\p{Z}\x{1c}-\x{1f}\x{85}]"
 UNEVEN_SPACES = rf"^ | $|{_WHITE} | {_WHITE}"
 CHUNK_WORDS = 20_000
 #: A worker forgets its words when it has met more.
-MOST_WORDS = 3_000_000
+MOST_WORDS = 1_500_000
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
@@ -58,13 +58,13 @@ class WordEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.known, self.ids = np.zeros(0, np.uint64), np.zeros(0, np.uint32)
-        self.place, self.count = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.known, self.ids = np.zeros(0, np.uint64), np.zeros(0, np.uint16 if self.size <= 1 << 16 else np.uint32)
+        self.place, self.count = np.zeros(0, np.int32), np.zeros(0, np.int32)
 
     def _each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts end to end, and how many each has."""
         found = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        return np.fromiter((i for ids in found for i in ids), np.uint32), np.fromiter(map(len, found), np.int64, len(found))
+        return np.fromiter((i for ids in found for i in ids), self.ids.dtype), np.fromiter(map(len, found), np.int64, len(found))
 
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """As ``_each``, for words that follow a space. Each begins with the
@@ -79,23 +79,27 @@ class WordEncoder:
             self._forget()
         hashes = [flat_text.byte_hashes(part.data).of(part.offsets[:-1], part.offsets[1:]) for part in flat_text.slices(words)]
         hashes = np.concatenate(hashes) if hashes else np.zeros(0, np.uint64)
-        new = np.flatnonzero(~np.isin(hashes, self.known))
+        found = np.minimum(np.searchsorted(self.known, hashes), max(len(self.known) - 1, 0))
+        new = np.flatnonzero(self.known[found] != hashes) if len(self.known) else np.arange(len(hashes))
         if len(new):
             ids, count = self._encode_words(words.take(pa.array(new)).to_pylist())
-            known = np.concatenate([self.known, hashes[new]])
-            order = np.argsort(known)
-            self.place = np.concatenate([self.place, len(self.ids) + np.cumsum(count) - count])[order]
-            self.count = np.concatenate([self.count, count])[order]
-            self.known, self.ids = known[order], np.concatenate([self.ids, ids])
+            order = np.argsort(hashes[new])
+            at = np.searchsorted(self.known, hashes[new][order])
+            self.place = np.insert(self.place, at, (len(self.ids) + np.cumsum(count) - count)[order])
+            self.count = np.insert(self.count, at, count[order])
+            self.known = np.insert(self.known, at, hashes[new][order])
+            self.ids = np.concatenate([self.ids, ids.astype(self.ids.dtype)])
         found = np.searchsorted(self.known, hashes)
         return self.place[found], self.count[found]
 
-    def encode(self, texts: pa.Array, rows: int = 500) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Ids and their numbers per text, for ``rows`` texts at a time. A null
+    def encode(self, texts: pa.Array, size: int = 4 << 20) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Ids and their numbers per text, for some texts at a time. A null
         counts as an empty text."""
         texts = texts.fill_null("").cast(pa.large_string())
-        if not len(texts):
-            return
+        for part in flat_text.slices(texts, size):
+            yield from self._encode(texts.slice(part.first, part.last - part.first))
+
+    def _encode(self, texts: pa.Array, rows: int = 250) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         uneven = pc.match_substring_regex(texts, UNEVEN_SPACES).to_numpy(zero_copy_only=False)
         whole, whole_counts = self._each(texts.filter(pa.array(uneven)).to_pylist())
         split = pc.split_pattern(pc.if_else(pa.array(uneven), "", texts), " ")
@@ -118,11 +122,10 @@ class WordEncoder:
         entry[first] = len(counts) + opening
         entry[first[uneven]] = len(counts) + len(own_counts) + np.arange(len(whole_counts))
         for row in range(0, len(texts), rows):
-            end = min(row + rows, len(texts))
-            here = entry[bounds[row] : bounds[end]]
+            edges = bounds[row : min(row + rows, len(texts)) + 1]
+            here = entry[edges[0] : edges[-1]]
             sums = np.concatenate([[0], np.cumsum(size[here])])
-            edges = bounds[row : end + 1] - bounds[row]
-            yield everything[_ragged(start[here], size[here])], sums[edges[1:]] - sums[edges[:-1]]
+            yield everything[_ragged(start[here], size[here])], np.diff(sums[edges - edges[0]])
 
 
 @lru_cache(maxsize=1)
