@@ -117,7 +117,7 @@ class KeyPasses:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.table}")
 
 
-def text_chunks(docs: DataFrame, size: int = 2 << 20) -> DataFrame:
+def text_chunks(docs: DataFrame, size: int = 1 << 20) -> DataFrame:
     """``doc_id`` and ``text`` of about ``size`` bytes of whole texts per row:
     ``chunk``, ``doc_ids``, ``sizes`` in bytes, and the ``texts``, compressed."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
