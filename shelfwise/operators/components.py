@@ -8,9 +8,10 @@ on the node key, all distributed; the only driver-side step is the
 convergence test, one boolean per round: is the edge set a star forest yet. Rounds needed grow as
 O(log^2 n) in the worst case and are few in practice.
 
-Skew: a hub node with millions of neighbours is handled by map-side partial
-aggregation (the per-node maximum) and by adaptive skew-join splitting of the
-neighbour side; no neighbour list is ever collected into one row.
+Skew: a hub node with millions of neighbours meets map-side partial aggregation
+(the per-node maximum). That maximum is written before it is joined, as adaptive
+execution splits the rows of a hub only where both sides of a join are plain
+scans; no neighbour list is ever collected into one row.
 
 Lineage is cut every round by writing the round's edges as Parquet under the
 session's checkpoint directory (shared storage on a cluster) and reading them
@@ -36,9 +37,9 @@ def _undirected(edges: DataFrame) -> DataFrame:
 def _large_star(both: DataFrame) -> DataFrame:
     """For each node u, attach every smaller neighbour to the largest node of
     u's closed neighbourhood."""
-    best = both.groupBy("u").agg(F.max("v").alias("m")).select(
+    best = materialize(both.groupBy("u").agg(F.max("v").alias("m")).select(
         "u", F.greatest(F.col("u"), F.col("m")).alias("m")
-    )
+    ), "cc-largest")
     smaller = both.where(F.col("v") < F.col("u"))
     return smaller.join(best, "u").select(F.col("v").alias("a"), F.col("m").alias("b")).distinct()
 
@@ -75,9 +76,7 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return bad.isEmpty()
 
 
-def connected_components(
-    nodes: DataFrame, edges: DataFrame, max_rounds: int = 100
-) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the largest node of its connected component.
 
     ``nodes`` has a ``node`` column; ``edges`` has ``src`` and ``dst``. The
@@ -90,9 +89,7 @@ def connected_components(
     # scan instead of the whole plan that produced the edges.
     both = materialize(_undirected(edges), "cc-edges")
     current = materialize(_large_star(both), "cc-round")
-    for _ in range(max_rounds):
-        if _is_star_forest(current):
-            break
+    while not _is_star_forest(current):  # every other round brings nodes nearer to their centre
         small = _small_star(current)
         current = materialize(
             _large_star(
@@ -102,8 +99,6 @@ def connected_components(
             ),
             "cc-round",
         )
-    else:
-        raise RuntimeError(f"Connected components did not converge in {max_rounds} rounds")
     # In a star forest each leaf holds exactly one edge (leaf, centre).
     labels = current.select(F.col("a").alias("node"), F.col("b").alias("centre"))
     return (

@@ -17,7 +17,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.operators.lookups import small_side
 from shelfwise.schemas import FULCRUM_COUNT_NAMES, OAPEN_COUNT_NAMES
 
 
@@ -251,7 +250,7 @@ def ucl_discovery_month(discovery: DataFrame, countries: DataFrame) -> DataFrame
         F.col("ISBN").alias("isbn13"), "release_date", "total_downloads",
         F.explode("country").alias("c"),
     ).select("isbn13", "release_date", "total_downloads", "c.value", "c.count")
-    elements = elements.join(small_side(names), "value", "left")
+    elements = elements.join(names, "value", "left")
     per_country = elements.groupBy("isbn13", "release_date", "value", "name").agg(
         F.sum("count").alias("count"), F.max("total_downloads").alias("total_downloads")
     )

@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.text import custom_split, keyword_text, subject_codes, top_level
-from shelfwise.operators.lookups import small_side
 
 SCHEMES = {
     "bic": "BIC_subject_category",
@@ -348,7 +347,7 @@ def subject_names(onix: DataFrame, lookups: dict[str, DataFrame]) -> DataFrame:
         codes = onix.where(F.col("ISBN13").isNotNull()).select(
             "ISBN13", F.explode(subject_codes("Subjects", scheme)).alias("code")
         ).distinct()
-        named = codes.join(small_side(lookups[name].select("code", "name")), "code")
+        named = codes.join(lookups[name].select("code", "name"), "code")
         parts.append(named.select("ISBN13", F.lit(name).alias("scheme"), "code", "name"))
     out = parts[0]
     for p in parts[1:]:

@@ -50,13 +50,16 @@ def usage_month_over_month(jstor: DataFrame) -> DataFrame:
     return out.withColumn("change", F.col("requests") - F.col("prev_requests"))
 
 
-def approx_books_per_country(jstor: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Per country name and month: approximate distinct books (HyperLogLog++,
-    relative standard deviation ``rsd``) and exact row count."""
-    return (
+def books_per_country(jstor: DataFrame) -> DataFrame:
+    """Per country name and month: distinct books and rows. Counted in two
+    steps, so that a country with very many rows is spread over its books."""
+    per_book = (
         jstor.where(F.col("eISBN").isNotNull() & F.col("Country_Name").isNotNull())
-        .groupBy("Country_Name", "release_date")
-        .agg(F.approx_count_distinct("eISBN", rsd).alias("n_books"), F.count(F.lit(1)).alias("n_rows"))
+        .groupBy("Country_Name", "release_date", "eISBN")
+        .count()
+    )
+    return per_book.groupBy("Country_Name", "release_date").agg(
+        F.count(F.lit(1)).alias("n_books"), F.sum("count").alias("n_rows")
     )
 
 

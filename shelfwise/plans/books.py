@@ -13,7 +13,7 @@ from shelfwise.operators import crossref, exports, onix, product, works
 from shelfwise.operators.partners import DEFAULT_PARTNERS, resolve_partners
 from shelfwise.plans.inputs import Inputs
 from shelfwise.sources.partitions import publish_latest
-from shelfwise.sources.tables import write_month_partitions
+from shelfwise.sources.tables import replace_table
 
 
 @dataclass
@@ -72,7 +72,7 @@ def book_metrics(spark: SparkSession, folder: str) -> DataFrame:
     published as an undated latest copy; returns the latest copy."""
     ctx = BookContext.build(spark, folder)
     dated = ctx.inp.output("book_metrics_dated")
-    write_month_partitions(ctx.metrics(), dated)
+    replace_table(ctx.metrics(), dated)
     latest = publish_latest(spark, {"book_metrics": dated}, ctx.inp.output("latest"))
     return spark.read.parquet(latest["book_metrics"]).select(
         "ISBN13", "release_date", "work_id", "work_family_id", "gb_qty", "jstor_requests",
@@ -80,15 +80,25 @@ def book_metrics(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _metrics_without_works(inp: Inputs) -> DataFrame:
+    """Per-book month metrics for exports that name no work: grouping the
+    catalogue into works, the dearest step, is left out."""
+    none = F.lit(None).cast("string")
+    ids = _catalogue_isbns(inp).select("ISBN13", none.alias("work_id"), none.alias("work_family_id"))
+    return product.book_metrics(resolve_partners(DEFAULT_PARTNERS), inp.partner_tables(), ids)
+
+
 def book_metrics_author(spark: SparkSession, folder: str) -> DataFrame:
     """Per author name and month: number of book rows and summed partner metrics."""
-    ctx = BookContext.build(spark, folder)
-    return exports.book_metrics_author(ctx.metrics(), ctx.records)
+    inp = Inputs(spark, folder)
+    return exports.book_metrics_author(_metrics_without_works(inp), product.book_records(inp.onix))
 
 
 def _subject(spark: SparkSession, folder: str, scheme: str) -> DataFrame:
-    ctx = BookContext.build(spark, folder)
-    return exports.book_metrics_subject(ctx.metrics(), ctx.records, ctx.inp.subject_lookups[scheme], scheme)
+    inp = Inputs(spark, folder)
+    return exports.book_metrics_subject(
+        _metrics_without_works(inp), product.book_records(inp.onix), inp.subject_lookups[scheme], scheme
+    )
 
 
 def book_metrics_subject_bic(spark: SparkSession, folder: str) -> DataFrame:
@@ -215,7 +225,7 @@ def onix_analysis_run(spark: SparkSession, folder: str, partners: list[str] | No
     records.write.mode("overwrite").parquet(out("run", "book_records"))
     records = spark.read.parquet(out("run", "book_records"))
     metrics_df = product.book_metrics(specs, tables, ids)
-    write_month_partitions(metrics_df, out("run", "book_metrics"))
+    replace_table(metrics_df, out("run", "book_metrics"))
     metrics_df = spark.read.parquet(out("run", "book_metrics"))
     bp = product.book_product(
         records, ids, onix.subject_names(inp.onix, inp.subject_lookups),

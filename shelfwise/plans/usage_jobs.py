@@ -8,10 +8,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise import schemas
 from shelfwise.operators import metrics, usage
 from shelfwise.plans.inputs import Inputs
 from shelfwise.sources import loaders, muse, partitions
-from shelfwise.sources.tables import RELEASE_COLUMN
+from shelfwise.sources.tables import RELEASE_COLUMN, read_month_partitions, read_table
 
 
 # -------------------------------------------------------------------- loads
@@ -23,7 +24,7 @@ def load_google_books_sales(spark: SparkSession, folder: str) -> DataFrame:
     inp = Inputs(spark, folder)
     table = inp.output("google_books_sales")
     loaders.load_google_books_sales(inp.sales, table, inp.output("google_books_sales_quarantine"))
-    return spark.read.parquet(table).select(
+    return read_month_partitions(spark, table, schemas.GOOGLE_BOOKS_SALES).select(
         "Transaction_Date", "Id", "Qty", "Primary_ISBN", "Country_of_Sale",
         "Publisher_Revenue", "Payment_Amount", "release_date",
     )
@@ -41,7 +42,7 @@ def load_jstor_country(spark: SparkSession, folder: str) -> DataFrame:
     inp = Inputs(spark, folder)
     table = inp.output("jstor_country")
     loaders.load_jstor_country(inp.jstor, table, inp.output("jstor_country_quarantine"))
-    return spark.read.parquet(table).select(
+    return read_month_partitions(spark, table, schemas.JSTOR_COUNTRY).select(
         "Country_Name", "Book_Title", "ISBN", "eISBN", "Usage_Type", "Usage_Month",
         "Total_Item_Requests", "release_date",
     )
@@ -61,7 +62,7 @@ def load_irus_oapen(spark: SparkSession, folder: str) -> DataFrame:
     inp = Inputs(spark, folder)
     table = inp.output("irus_oapen")
     loaders.load_irus_oapen(inp.oapen, table, inp.output("irus_oapen_quarantine"))
-    return spark.read.parquet(table).select(
+    return read_month_partitions(spark, table, schemas.IRUS_OAPEN).select(
         "ISBN", "book_title", "begin_date", "total_item_requests", "unique_item_requests",
         "version", "release_date",
     )
@@ -168,10 +169,17 @@ def usage_month_over_month(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_books_per_country(spark: SparkSession, folder: str) -> DataFrame:
-    """Approximate number of distinct books read per JSTOR country name and month."""
-    return usage.approx_books_per_country(Inputs(spark, folder).jstor)
+    """Number of distinct books read per JSTOR country name and month."""
+    return usage.books_per_country(Inputs(spark, folder).jstor)
 
 
 def approx_request_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate quartiles of monthly requests per book, per release month."""
     return usage.approx_request_quantiles(Inputs(spark, folder).jstor)
+
+
+def jstor_institution_month_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Per eISBN and month: JSTOR item requests in total and per institution."""
+    return metrics.jstor_institution_month(read_table(spark, folder, "jstor_institution")).select(
+        "isbn13", "release_date", "total", "institutions"
+    )

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from shelfwise import schemas
 from shelfwise.functions.dates import month_end_of_text
-from shelfwise.sources.tables import conform_to_schema, required_ok, write_month_partitions
+from shelfwise.sources.tables import conform_to_schema, replace_months, required_ok, write_month_partitions
 
 
 @dataclass(frozen=True)
@@ -36,6 +36,13 @@ def split_rows(df: DataFrame, keep: Column) -> Split:
     return Split(df.where(ok), df.where(~ok))
 
 
+def _write(split: Split, rows: DataFrame, table: str, quarantine: str) -> None:
+    """Replace every month of ``rows`` in both tables: a corrected month leaves
+    no old rejects, a spoilt one no old rows."""
+    replace_months(split.accepted, rows, table)
+    replace_months(split.rejected, rows, quarantine)
+
+
 class LoadRefused(RuntimeError):
     """A monthly check failed; nothing was written."""
 
@@ -78,8 +85,7 @@ def load_google_books_sales(sales: DataFrame, table: str, quarantine: str, stric
         if failing:
             raise LoadRefused(f"Sales lines dated outside their report month: {failing}")
     split = split_google_books_sales(sales)
-    write_month_partitions(split.accepted, table)
-    write_month_partitions(split.rejected, quarantine)
+    _write(split, sales, table, quarantine)
     return split
 
 
@@ -96,8 +102,7 @@ def load_jstor_country(jstor: DataFrame, table: str, quarantine: str) -> Split:
     """Load JSTOR country usage; re-loaded months replace the old copy.
     Repeated source lines are kept: de-duplicating is not the loader's task."""
     split = split_jstor_country(jstor)
-    write_month_partitions(split.accepted, table)
-    write_month_partitions(split.rejected, quarantine)
+    _write(split, jstor, table, quarantine)
     return split
 
 
@@ -131,8 +136,7 @@ def split_irus_oapen(oapen: DataFrame) -> Split:
 def load_irus_oapen(oapen: DataFrame, table: str, quarantine: str) -> Split:
     """Load OAPEN item reports with nested country and city lists."""
     split = split_irus_oapen(oapen)
-    write_month_partitions(split.accepted, table)
-    write_month_partitions(split.rejected, quarantine)
+    _write(split, oapen, table, quarantine)
     return split
 
 

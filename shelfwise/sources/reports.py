@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfwise import schemas
-from shelfwise.operators.lookups import small_side
 from shelfwise.sources.loaders import Split, split_rows
 
 FILE = "_file"
@@ -241,7 +240,7 @@ def read_jstor_collection(spark: SparkSession, path: str, entity: str = "Country
         F.max(F.col(f"`{_COLLECTION_MONTH}`")).alias("month_text"),
     )
     # One row per file: the month table is as small as the file list.
-    joined = df.join(small_side(months), FILE)
+    joined = df.join(months, FILE)
     release = F.last_day(F.try_to_date(F.col("month_text"), "MMMM yyyy"))
     schema = schemas.JSTOR_COUNTRY_COLLECTION if entity == "Country_Name" else schemas.JSTOR_INSTITUTION_COLLECTION
     out = joined.select(

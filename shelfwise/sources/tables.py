@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfwise.context import materialize
+
 USAGE_TABLES = ("google_books_sales", "jstor_country", "irus_oapen", "muse_report")
 
 # Column carrying the month each usage table is partitioned by.
@@ -72,6 +74,30 @@ def write_month_partitions(
     )
 
 
+def replace_table(df: DataFrame, path: str, partition_col: str = "release_date") -> None:
+    """Write ``df`` partitioned by month in place of the whole table, so that
+    months no longer in ``df`` go."""
+    (
+        df.hint("rebalance", partition_col)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
+        .partitionBy(partition_col)
+        .parquet(path)
+    )
+
+
+def replace_months(df: DataFrame, months: DataFrame, path: str, partition_col: str = "release_date") -> None:
+    """Write ``df`` in place of all ``months`` of a table, those without rows in
+    ``df`` included. Only if the table holds such a month is it written anew."""
+    write_month_partitions(df, path, partition_col)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    gone = months.select(partition_col).distinct().exceptAll(df.select(partition_col).distinct())
+    gone = gone.select(F.col(partition_col).alias("_gone"))
+    stale = F.col(partition_col).eqNullSafe(F.col("_gone"))
+    if not table.join(gone, stale, "left_semi").isEmpty():
+        replace_table(materialize(table.join(gone, stale, "left_anti"), "months"), path, partition_col)
+
+
 def read_month_partitions(
     spark: SparkSession, path: str, schema: StructType | None = None
 ) -> DataFrame:

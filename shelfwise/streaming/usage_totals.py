@@ -1,66 +1,43 @@
 """Running usage totals over arriving report rows (Structured Streaming).
 
-Usage rows arrive as month-partitioned Parquet files. A streaming
-aggregation keeps, per (book, usage month), the running request total, row
-count and newest release seen. Late rows (an old usage month arriving in a
-newer release) simply update their own key: no watermark drops them, so the
-state holds one small row per (book, usage month), which grows with the
-catalogue and the calendar, not with the row count.
-
-Progress and state are checkpointed under the run's folder, so a stopped or
-crashed query resumes where it left off. Each micro-batch writes the keys it
-updated into its own ``batch_id`` partition with dynamic overwrite: a batch
-replayed after a failure overwrites its own partition, never appends twice.
-The current totals are, per key, the row of the newest batch.
+Usage rows arrive as month-partitioned Parquet files, a release at a time. Each
+micro-batch sums its rows per release, book and usage month and puts the sums in
+place of what the release had before. So a release that is loaded again counts
+once, a batch replayed after a failure changes nothing, and the stored sums grow with
+the catalogue and the calendar, not with the number of batches. Late rows (an old
+usage month arriving in a newer release) add to their month when totals are read.
+
+The checkpoint lies beside the sums, so a stopped query resumes where it left off.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise import schemas
 from shelfwise.context import table_path
-from shelfwise.sources.tables import read_table, write_month_partitions
+from shelfwise.sources.tables import read_month_partitions, read_table, write_month_partitions
 
 KEYS = ["eISBN", "Usage_Month"]
+SUMS = "eISBN string, Usage_Month string, requests bigint, n_rows bigint, release_date date"
+
 
+def run_usage_stream(spark: SparkSession, source: str, checkpoint: str, sink: str) -> None:
+    """Process every new file in ``source`` (a month-partitioned JSTOR usage
+    table), resuming from ``checkpoint``; sums per release land in ``sink``.
+    All files of a release must arrive together, as a monthly load writes them."""
 
-def _batch_writer(sink: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(sink)
+        sums = batch.groupBy("release_date", *KEYS).agg(
+            F.sum("Total_Item_Requests").alias("requests"), F.count(F.lit(1)).alias("n_rows")
         )
+        write_month_partitions(sums.select(*KEYS, "requests", "n_rows", "release_date"), sink)
 
-    return write
-
-
-def run_usage_stream(
-    spark: SparkSession, source: str, checkpoint: str, sink: str, max_files_per_trigger: int = 8,
-) -> None:
-    """Process every file currently in ``source`` (a month-partitioned JSTOR
-    usage table), resuming from ``checkpoint``; totals land in ``sink``."""
-    rows = (
-        spark.readStream.schema(schemas.JSTOR_COUNTRY)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(source)
-        .where(F.col("eISBN").isNotNull())
-    )
-    totals = rows.groupBy(*KEYS).agg(
-        F.sum("Total_Item_Requests").alias("requests"),
-        F.count(F.lit(1)).alias("n_rows"),
-        F.max("release_date").alias("last_release"),
-    )
+    rows = spark.readStream.schema(schemas.JSTOR_COUNTRY).parquet(source).where(F.col("eISBN").isNotNull())
     query = (
-        totals.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(_batch_writer(sink))
+        rows.writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(write)
         .trigger(availableNow=True)
         .start()
     )
@@ -68,12 +45,12 @@ def run_usage_stream(
 
 
 def current_totals(spark: SparkSession, sink: str) -> DataFrame:
-    """Per key, the totals written by the newest micro-batch."""
-    written = spark.read.parquet(sink)
-    latest = written.groupBy(*KEYS).agg(
-        F.max_by(F.struct("requests", "n_rows", "last_release"), "batch_id").alias("t")
+    """Per book and usage month: requests and rows over all releases, and the newest release."""
+    return read_month_partitions(spark, sink, SUMS).groupBy(*KEYS).agg(
+        F.sum("requests").alias("requests"),
+        F.sum("n_rows").alias("n_rows"),
+        F.max("release_date").alias("last_release"),
     )
-    return latest.select(*KEYS, "t.requests", "t.n_rows", "t.last_release")
 
 
 def stage_usage_rows(jstor: DataFrame, source: str) -> None:
@@ -84,8 +61,8 @@ def stage_usage_rows(jstor: DataFrame, source: str) -> None:
 
 def usage_stream_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the JSTOR usage table release by release and return the final
-    running totals per (eISBN, Usage_Month)."""
-    run = table_path(spark, folder, "usage_stream", uuid.uuid4().hex)
+    running totals per (eISBN, Usage_Month). A later call resumes from the checkpoint."""
+    run = table_path(spark, folder, "usage_stream")
     source, checkpoint, sink = f"{run}/source", f"{run}/checkpoint", f"{run}/totals"
     stage_usage_rows(read_table(spark, folder, "jstor_country"), source)
     run_usage_stream(spark, source, checkpoint, sink)

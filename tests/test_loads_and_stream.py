@@ -102,3 +102,21 @@ def test_stream_resumes_and_late_rows_update_their_month(spark, scratch_dir):
     assert rows[("978a", "2022-01")] == (9, 3, D(2022, 2, 28))
     assert rows[("978a", "2022-02")] == (7, 1, D(2022, 2, 28))
     assert rows[("978b", "2022-01")] == (1, 1, D(2022, 1, 31))
+    # February is loaded again, corrected: it counts once
+    stage_usage_rows(_usage(spark, [("978a", "2022-02", 6, D(2022, 2, 28))]), source)
+    run_usage_stream(spark, source, ckpt, sink)
+    rows = {(r.eISBN, r.Usage_Month): r.requests for r in current_totals(spark, sink).collect()}
+    assert rows == {("978a", "2022-01"): 5, ("978a", "2022-02"): 6, ("978b", "2022-01"): 1}
+
+
+def test_corrected_and_spoilt_months_leave_nothing_old(spark, scratch_dir):
+    table, quarantine = os.path.join(scratch_dir, "t"), os.path.join(scratch_dir, "q")
+    sales = _sales(spark)
+    loaders.load_google_books_sales(sales, table, quarantine)
+    march = sales.where(F.col("release_date") == D(2021, 3, 31))
+    loaders.load_google_books_sales(march.withColumn("Transaction_Date", F.lit(D(2021, 3, 5))), table, quarantine)
+    assert sorted(r.Id for r in spark.read.parquet(table).collect()) == ["a", "b", "c", "d"]
+    assert spark.read.schema(sales.schema).parquet(quarantine).count() == 0
+    loaders.load_google_books_sales(march.withColumn("Transaction_Date", F.lit(None).cast("date")), table, quarantine)
+    assert [r.Id for r in spark.read.parquet(table).collect()] == ["d"]
+    assert sorted(r.Id for r in spark.read.parquet(quarantine).collect()) == ["a", "b", "c"]
