@@ -275,7 +275,7 @@ def google_analytics_month(ga: DataFrame, views_column: str = "page_views") -> D
     Only ``publication_type = 'book'`` rows count. Views are the rows whose
     whole/part is '(citation)'. ``views_column`` chooses page or unique views.
     """
-    base = ga.where(F.col("publication_type") == "book").select(
+    base = ga.where((F.col("publication_type") == "book") & F.col("publication_id").isNotNull()).select(
         F.col("publication_id").alias("isbn13"), "release_date",
         F.col("publication_whole_or_part").alias("part"),
         F.col("publication_format").alias("format"),

@@ -13,7 +13,7 @@ from shelfwise.operators import crossref, exports, onix, product, works
 from shelfwise.operators.partners import DEFAULT_PARTNERS, resolve_partners
 from shelfwise.plans.inputs import Inputs
 from shelfwise.sources.partitions import publish_latest
-from shelfwise.sources.tables import replace_table
+from shelfwise.sources.tables import read_table, replace_table
 
 
 @dataclass
@@ -152,6 +152,14 @@ def book_metrics_institution(spark: SparkSession, folder: str) -> DataFrame:
     return written
 
 
+def book_metrics_event(spark: SparkSession, folder: str) -> DataFrame:
+    """Per catalogue book, month and referring event: views and downloads that
+    web analytics counts."""
+    return exports.book_metrics_event(
+        read_table(spark, folder, "onix_product"), read_table(spark, folder, "google_analytics")
+    )
+
+
 def work_usage_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Per work family and month: usage summed across every partner and every
     edition in the family."""

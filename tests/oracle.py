@@ -12,7 +12,7 @@ import duckdb
 SQL_DIR = Path(__file__).resolve().parents[1] / "shelfwise" / "plans" / "sql"
 
 TABLES = [
-    "onix_product", "crossref_metadata", "irus_oapen", "jstor_country", "muse_report",
+    "onix_product", "crossref_metadata", "irus_oapen", "jstor_country", "jstor_institution", "google_analytics", "muse_report",
     "google_books_sales", "country_lookup", "bic_lookup", "bisac_lookup", "thema_lookup",
 ]
 

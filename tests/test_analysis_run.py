@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import os
+import shutil
+
 import pytest
+from pyspark.sql import functions as F
 
-from shelfwise.plans.books import onix_analysis_run
+from shelfwise.plans.books import book_metrics, onix_analysis_run
 
 ALWAYS = {
     "book_metrics", "book_list", "book_metrics_author", "book_metrics_subject_bic",
@@ -26,3 +30,15 @@ def test_exports_follow_the_partners(spark, tiny_dir):
 def test_unknown_partner_is_refused(spark, tiny_dir):
     with pytest.raises(ValueError):
         onix_analysis_run(spark, tiny_dir, ["jstor_country", "no_such_platform"])
+
+
+def test_months_that_lost_their_usage_leave_the_book_metrics(spark, tiny_dir, scratch_dir):
+    folder = os.path.join(scratch_dir, "tables")
+    shutil.copytree(tiny_dir, folder)
+    assert book_metrics(spark, folder).where("release_date > '2022-01-31'").count() > 0
+    for name, month in (("jstor_country", "release_date"), ("irus_oapen", "release_date"),
+                        ("muse_report", "file_month"), ("google_books_sales", "release_date")):
+        early = spark.read.parquet(f"{tiny_dir}/{name}.parquet").where(F.col(month) <= "2022-01-31")
+        early.write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
+    again = book_metrics(spark, folder)
+    assert again.count() > 0 and again.where("release_date > '2022-01-31'").count() == 0

@@ -16,6 +16,9 @@ JOBS = {
     "load_google_books_sales": usage_jobs.load_google_books_sales,
     "google_books_sales_month_check": usage_jobs.google_books_sales_month_check,
     "load_jstor_country": usage_jobs.load_jstor_country,
+    "book_metrics_event": books.book_metrics_event,
+    "jstor_institution_month_metrics": usage_jobs.jstor_institution_month_metrics,
+    "approx_books_per_country": usage_jobs.approx_books_per_country,
     "jstor_report_month": usage_jobs.jstor_report_month,
     "ingest_muse_country": usage_jobs.ingest_muse_country,
     "ingest_muse_institution": usage_jobs.ingest_muse_institution,
