@@ -147,12 +147,14 @@ def bespoke_partner(spec: Mapping[str, str]) -> PartnerSpec:
     isbn_col = spec.get("isbn_column", "ISBN13")
     value_col = spec.get("value_column", "value")
     metric = spec.get("metric_name", spec["name"])
+    release_col = spec.get("release_column", "release_date")
     return PartnerSpec(
         name=spec["name"], table=spec["table"], isbn_column=isbn_col,
         title_column=spec.get("title_column"),
         month_values=lambda: {metric: F.col(value_col).cast("bigint")},
-        month_metrics=lambda df: metrics.simple_partner_month(df, isbn_col, value_col),
-        release_column=spec.get("release_column", "release_date"),
+        month_metrics=lambda df: metrics.simple_partner_month(
+            df.withColumn("release_date", F.col(release_col)), isbn_col, value_col),
+        release_column=release_col,
     )
 
 

@@ -225,9 +225,8 @@ def onix_analysis_run(spark: SparkSession, folder: str, partners: list[str] | No
     names = {spec.name for spec in specs}
     tables = inp.partner_tables()
     for spec in specs:
-        matched = spec.rows(tables[spec.name]).drop("release_date").join(
-            ids.withColumnRenamed("ISBN13", "isbn13"), "isbn13", "left"
-        )
+        rows = spec.prepare(tables[spec.name]).withColumn("isbn13", F.col(spec.isbn_column))
+        matched = rows.join(ids.withColumnRenamed("ISBN13", "isbn13"), "isbn13", "left")
         matched.write.mode("overwrite").parquet(out("run", f"{spec.name}_matched"))
     records = product.book_records(inp.onix)
     records.write.mode("overwrite").parquet(out("run", "book_records"))
@@ -237,12 +236,15 @@ def onix_analysis_run(spark: SparkSession, folder: str, partners: list[str] | No
     metrics_df = spark.read.parquet(out("run", "book_metrics"))
     bp = product.book_product(
         records, ids, onix.subject_names(inp.onix, inp.subject_lookups),
-        crossref.book_doi_links(inp.crossref.join(
-            spark.read.parquet(out("run", "crossref_filtered")).select("DOI"), "DOI", "left_semi")),
+        crossref.book_doi_links(inp.crossref),
         product.nested_months(specs, tables),
     )
     bp.write.mode("overwrite").parquet(out("run", "book_product"))
     keys = product.usage_keys(specs, tables)
+
+    def chosen_rows(name: str, rows: DataFrame) -> DataFrame:
+        return rows if name in names else rows.where(F.lit(False))
+
     tables_out = {
         "book_list": product.book_list(records, ids, keys),
         "book_metrics_author": exports.book_metrics_author(metrics_df, records),
@@ -250,7 +252,9 @@ def onix_analysis_run(spark: SparkSession, folder: str, partners: list[str] | No
         "book_metrics_subject_bisac": exports.book_metrics_subject(metrics_df, records, inp.subject_lookups["bisac"], "bisac"),
         "book_metrics_subject_thema": exports.book_metrics_subject(metrics_df, records, inp.subject_lookups["thema"], "thema"),
         "book_metrics_country": exports.book_metrics_country(
-            records.select("ISBN13"), inp.countries, inp.sales, inp.jstor, inp.muse_country, inp.oapen),
+            records.select("ISBN13"), inp.countries,
+            chosen_rows("google_books_sales", inp.sales), chosen_rows("jstor_country", inp.jstor),
+            chosen_rows("muse_country", inp.muse_country), chosen_rows("irus_oapen", inp.oapen)),
     }
     if "irus_oapen" in names:
         tables_out["book_metrics_city"] = exports.book_metrics_city(records.select("ISBN13"), inp.oapen)

@@ -8,7 +8,10 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
+from shelfwise.operators.partners import resolve_partners
+from shelfwise.operators.product import nested_months
 from shelfwise.plans.books import book_metrics, onix_analysis_run
+from shelfwise.plans.inputs import Inputs
 
 ALWAYS = {
     "book_metrics", "book_list", "book_metrics_author", "book_metrics_subject_bic",
@@ -25,6 +28,11 @@ def test_default_run_writes_every_export(spark, tiny_dir):
 def test_exports_follow_the_partners(spark, tiny_dir):
     got = {r.export for r in onix_analysis_run(spark, tiny_dir, ["google_books_sales", "jstor_country"]).collect()}
     assert got == ALWAYS
+    country = spark.read.parquet(Inputs(spark, tiny_dir).output("run", "book_metrics_country"))
+    assert country.where("muse_book_usage IS NOT NULL OR oapen_requests IS NOT NULL").count() == 0
+    assert country.where("jstor_requests > 0").count() > 0
+    matched = spark.read.parquet(Inputs(spark, tiny_dir).output("run", "jstor_country_matched"))
+    assert matched.count() == Inputs(spark, tiny_dir).jstor.count() and "release_date" in matched.columns
 
 
 def test_unknown_partner_is_refused(spark, tiny_dir):
@@ -42,3 +50,16 @@ def test_months_that_lost_their_usage_leave_the_book_metrics(spark, tiny_dir, sc
         early.write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
     again = book_metrics(spark, folder)
     assert again.count() > 0 and again.where("release_date > '2022-01-31'").count() == 0
+
+
+def test_a_dictionary_partner_may_name_its_own_columns(spark):
+    """Rows made up for the test."""
+    rows = spark.createDataFrame(
+        [("978a", 2, "2022-01-31"), ("978a", 3, "2022-01-31"), ("978b", 1, "2022-02-28")], "book string, loans bigint, month string"
+    ).withColumn("month", F.to_date("month"))
+    (spec,) = resolve_partners([{
+        "name": "library", "table": "library", "isbn_column": "book", "value_column": "loans", "release_column": "month",
+    }])
+    months = nested_months([spec], {"library": rows})
+    assert months.count() == 2
+    assert {(r.isbn13, r.library) for r in spec.value_rows(rows).collect()} == {("978a", 2), ("978a", 3), ("978b", 1)}
