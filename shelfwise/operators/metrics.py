@@ -320,6 +320,18 @@ def simple_partner_month(df: DataFrame, isbn_col: str = "ISBN13", value_col: str
     )
 
 
+def breakdown_month(df: DataFrame, isbn_col: str, value_col: str, element_col: str) -> DataFrame:
+    """Per (ISBN, month): a partner's summed figure in total and per element of
+    its breakdown (NULL is an element too, and comes first)."""
+    rows = df.where(F.col(isbn_col).isNotNull() & F.col("release_date").isNotNull())
+    per_element = rows.groupBy(
+        F.col(isbn_col).alias("isbn13"), "release_date", F.col(element_col).cast("string").alias("name")
+    ).agg(F.sum(F.col(value_col).cast("bigint")).alias("value"))
+    return per_element.groupBy("isbn13", "release_date").agg(
+        F.sum("value").alias("total"), F.array_sort(F.collect_list(F.struct("name", "value"))).alias("breakdown")
+    )
+
+
 def worldreader_month(df: DataFrame) -> DataFrame:
     """Per (ISBN, month): summed reads and a per-country list of summed reads."""
     rows = df.where(F.col("ISBN13").isNotNull()).withColumnRenamed("ISBN13", "isbn13")

@@ -4,7 +4,7 @@ A :class:`PartnerSpec` says which table a platform's usage lives in, which
 column holds the ISBN, how to reshape raw rows if needed, which headline
 values it adds to the per-book month metrics, and its nested month metrics.
 New platforms are added by name from the built-in registry or from a plain
-dictionary (a one-figure feed), without touching the core jobs.
+dictionary (one figure, with or without a breakdown), without touching the core jobs.
 """
 
 from __future__ import annotations
@@ -61,6 +61,17 @@ def _muse_split(kind: str) -> Column:
     return F.when(F.col("type") == kind, F.col("usage")).otherwise(F.lit(0))
 
 
+def _analytics_books(df: DataFrame) -> DataFrame:
+    return df.where(F.col("publication_type") == "book")
+
+
+def _analytics_downloads() -> Column:
+    """Page views by country of one row, if it counts a whole or partial download."""
+    download = F.col("publication_format").isin(*metrics.GA_FORMATS) & F.col("publication_whole_or_part").isin(*metrics.GA_PARTS)
+    values = F.filter(F.col("page_views.country.value"), lambda v: v.isNotNull())
+    return F.when(download & (F.size(values) > 0), F.aggregate(values, F.lit(0).cast("bigint"), lambda total, v: total + v))
+
+
 BUILT_IN: dict[str, PartnerSpec] = {
     "google_books_sales": PartnerSpec(
         "google_books_sales", "google_books_sales", "Primary_ISBN", "Title",
@@ -99,6 +110,10 @@ BUILT_IN: dict[str, PartnerSpec] = {
         "irus_fulcrum", "irus_fulcrum", "ISBN", "book_title",
         lambda: {"fulcrum_requests": F.col("total_item_requests")}, metrics.irus_fulcrum_month,
     ),
+    "google_analytics": PartnerSpec(
+        "google_analytics", "google_analytics", "publication_id", "title",
+        lambda: {"analytics_downloads": _analytics_downloads()}, metrics.google_analytics_month, prepare=_analytics_books,
+    ),
     "internet_archive": PartnerSpec(
         "internet_archive", "internet_archive", "ISBN13", "title",
         lambda: {"internet_archive": F.col("value")}, metrics.simple_partner_month,
@@ -113,7 +128,7 @@ BUILT_IN: dict[str, PartnerSpec] = {
 DEFAULT_PARTNERS = ["google_books_sales", "jstor_country", "irus_oapen", "muse_country"]
 
 _BESPOKE_REQUIRED = {"name", "table"}
-_BESPOKE_OPTIONAL = {"isbn_column", "value_column", "title_column", "release_column", "metric_name"}
+_BESPOKE_OPTIONAL = {"isbn_column", "value_column", "title_column", "release_column", "metric_name", "breakdown_column"}
 
 
 class PartnerError(ValueError):
@@ -131,12 +146,12 @@ def partner_from_name(name: str) -> PartnerSpec:
 
 
 def bespoke_partner(spec: Mapping[str, str]) -> PartnerSpec:
-    """A one-figure platform from a dictionary.
+    """A platform with one figure, from a dictionary.
 
     Required keys: ``name``, ``table``. Optional: ``isbn_column`` (default
     ISBN13), ``value_column`` (default value), ``title_column``,
     ``release_column`` (default release_date), ``metric_name`` (default the
-    name). Missing or unknown keys raise :class:`PartnerError`.
+    name), ``breakdown_column`` (country, say; by default there is none). Missing or unknown keys raise :class:`PartnerError`.
     """
     missing = _BESPOKE_REQUIRED - set(spec)
     if missing:
@@ -148,12 +163,19 @@ def bespoke_partner(spec: Mapping[str, str]) -> PartnerSpec:
     value_col = spec.get("value_column", "value")
     metric = spec.get("metric_name", spec["name"])
     release_col = spec.get("release_column", "release_date")
+    breakdown_col = spec.get("breakdown_column")
+
+    def month_metrics(df: DataFrame) -> DataFrame:
+        dated = df.withColumn("release_date", F.col(release_col))
+        if breakdown_col:
+            return metrics.breakdown_month(dated, isbn_col, value_col, breakdown_col)
+        return metrics.simple_partner_month(dated, isbn_col, value_col)
+
     return PartnerSpec(
         name=spec["name"], table=spec["table"], isbn_column=isbn_col,
         title_column=spec.get("title_column"),
         month_values=lambda: {metric: F.col(value_col).cast("bigint")},
-        month_metrics=lambda df: metrics.simple_partner_month(
-            df.withColumn("release_date", F.col(release_col)), isbn_col, value_col),
+        month_metrics=month_metrics,
         release_column=release_col,
     )
 

@@ -4,13 +4,16 @@ undated latest copies."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.operators import crossref, exports, onix, product, works
-from shelfwise.operators.partners import DEFAULT_PARTNERS, resolve_partners
+from shelfwise.operators import book_metadata, crossref, exports, onix, product, works
+from shelfwise.context import materialize
+from shelfwise.operators.partners import BUILT_IN, DEFAULT_PARTNERS, PartnerError, metric_columns, resolve_partners
 from shelfwise.plans.inputs import Inputs
 from shelfwise.sources.partitions import publish_latest
 from shelfwise.sources.tables import read_table, replace_table
@@ -140,11 +143,10 @@ def book_metrics_city(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def book_metrics_institution(spark: SparkSession, folder: str) -> DataFrame:
-    """Per catalogue book, month and institution, from the MUSE institution
-    usage (the institution breakdown present in the input tables); the list
-    of distinct institutions is written beside it."""
+    """Per catalogue book, month and institution: JSTOR requests; the list of
+    distinct institutions is written beside it."""
     ctx = BookContext.build(spark, folder)
-    out = exports.book_metrics_institution(ctx.ids, ctx.inp.muse_institution)
+    out = exports.book_metrics_institution(ctx.ids, ctx.inp.table("jstor_institution"))
     path = ctx.inp.output("book_metrics_institution")
     out.write.mode("overwrite").parquet(path)
     written = spark.read.parquet(path)
@@ -176,6 +178,27 @@ def book_product(spark: SparkSession, folder: str) -> DataFrame:
     return product.book_product(ctx.records, ctx.ids, subjects, links, months)
 
 
+def book_partner_metadata(spark: SparkSession, folder: str) -> DataFrame:
+    """Per catalogue book: its DOI objects and chapters, and how each usage
+    partner describes it."""
+    inp = Inputs(spark, folder)
+    partners = dict(inp.partner_tables(), muse_country=inp.muse_country)
+    return book_metadata.book_partner_metadata(_catalogue_isbns(inp), inp.crossref, partners)
+
+
+def book_metrics_summaries(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly summaries for dashboards, by publisher, by publication year, and by BIC
+    subject and year. Each is written as a table of its own; returns all."""
+    inp = Inputs(spark, folder)
+    metrics_df, records = materialize(_metrics_without_works(inp), "metrics"), product.book_records(inp.onix)
+    written = []
+    for name in exports.SUMMARIES:
+        summary, path = exports.book_metrics_summary(metrics_df, records, name), inp.output("summaries", name)
+        summary.write.mode("overwrite").parquet(path)
+        written.append(spark.read.schema(summary.schema).parquet(path))
+    return reduce(DataFrame.unionByName, written)
+
+
 def partner_registry(spark: SparkSession, folder: str) -> DataFrame:
     """Book month metrics for partners given by name and by dictionary: the
     four standard platforms by name, plus the JSTOR report registered a
@@ -189,6 +212,8 @@ def partner_registry(spark: SparkSession, folder: str) -> DataFrame:
     return product.book_metrics(specs, tables, ctx.ids)
 
 
+ANALYSIS_PARTNERS = [*DEFAULT_PARTNERS, "jstor_institution"]
+
 EXPORTS = [
     "book_list", "book_metrics", "book_metrics_author", "book_metrics_subject_bic",
     "book_metrics_subject_bisac", "book_metrics_subject_thema", "book_metrics_country",
@@ -196,61 +221,62 @@ EXPORTS = [
 ]
 
 
-def onix_analysis_run(spark: SparkSession, folder: str, partners: list[str] | None = None) -> DataFrame:
+def onix_analysis_run(
+    spark: SparkSession, folder: str, partners: Sequence[str | Mapping[str, str]] | None = None, run: str = "run"
+) -> DataFrame:
     """The monthly analysis run: group works, filter DOI data, match partners,
     build and write the book table, write the exports, publish latest copies.
 
-    ``partners`` picks among the standard platforms (default: all four).
-    Exports follow the partners present: the city export needs OAPEN and the
-    institution exports need MUSE. Each shared stage is written once and
-    re-read by the stages after it. Returns one row per written export with
+    ``partners`` names built-in platforms or describes others by dictionary
+    (default: the standard four and JSTOR institutions). Exports follow the
+    partners present: the city export needs OAPEN and the institution exports
+    need JSTOR institutions. Tables go to a folder named ``run``. Each shared stage is written once
+    and re-read by the stages after it. Returns one row per written export with
     its row count.
     """
     inp = Inputs(spark, folder)
-    out = inp.output
+    specs = resolve_partners(partners or ANALYSIS_PARTNERS)
+    names = {spec.name for spec in specs}
+    tables = inp.tables_of(specs)
+    out = partial(inp.output, run)
     g = works.group_works(inp.onix)
-    g.works.write.mode("overwrite").parquet(out("run", "onix_workid_isbn"))
-    g.families.write.mode("overwrite").parquet(out("run", "onix_workfamilyid_isbn"))
-    g.errors.write.mode("overwrite").parquet(out("run", "onix_workid_isbn_errors"))
+    g.works.write.mode("overwrite").parquet(out("onix_workid_isbn"))
+    g.families.write.mode("overwrite").parquet(out("onix_workfamilyid_isbn"))
+    g.errors.write.mode("overwrite").parquet(out("onix_workid_isbn_errors"))
     ids = product.book_ids(
-        spark.read.parquet(out("run", "onix_workid_isbn")),
-        spark.read.parquet(out("run", "onix_workfamilyid_isbn")),
+        spark.read.parquet(out("onix_workid_isbn")),
+        spark.read.parquet(out("onix_workfamilyid_isbn")),
     )
-    crossref.filter_crossref(inp.crossref, inp.onix).write.mode("overwrite").parquet(out("run", "crossref_filtered"))
-    chosen = partners or DEFAULT_PARTNERS
-    unknown = sorted(set(chosen) - set(DEFAULT_PARTNERS))
-    if unknown:
-        raise ValueError(f"The analysis run takes partners among {DEFAULT_PARTNERS}, not {unknown}")
-    specs = resolve_partners(chosen)
-    names = {spec.name for spec in specs}
-    tables = inp.partner_tables()
+    crossref.filter_crossref(inp.crossref, inp.onix).write.mode("overwrite").parquet(out("crossref_filtered"))
     for spec in specs:
         rows = spec.prepare(tables[spec.name]).withColumn("isbn13", F.col(spec.isbn_column))
+        rows = rows.withColumn("release_date", F.col(spec.release_column))
         matched = rows.join(ids.withColumnRenamed("ISBN13", "isbn13"), "isbn13", "left")
-        matched.write.mode("overwrite").parquet(out("run", f"{spec.name}_matched"))
+        matched.write.mode("overwrite").parquet(out(f"{spec.name}_matched"))
     records = product.book_records(inp.onix)
-    records.write.mode("overwrite").parquet(out("run", "book_records"))
-    records = spark.read.parquet(out("run", "book_records"))
+    records.write.mode("overwrite").parquet(out("book_records"))
+    records = spark.read.parquet(out("book_records"))
     metrics_df = product.book_metrics(specs, tables, ids)
-    replace_table(metrics_df, out("run", "book_metrics"))
-    metrics_df = spark.read.parquet(out("run", "book_metrics"))
+    replace_table(metrics_df, out("book_metrics"))
+    metrics_df = spark.read.parquet(out("book_metrics"))
     bp = product.book_product(
         records, ids, onix.subject_names(inp.onix, inp.subject_lookups),
         crossref.book_doi_links(inp.crossref),
         product.nested_months(specs, tables),
     )
-    bp.write.mode("overwrite").parquet(out("run", "book_product"))
+    bp.write.mode("overwrite").parquet(out("book_product"))
     keys = product.usage_keys(specs, tables)
 
     def chosen_rows(name: str, rows: DataFrame) -> DataFrame:
         return rows if name in names else rows.where(F.lit(False))
 
+    by_subject = metric_columns([s for s in specs if s.in_subject])
     tables_out = {
         "book_list": product.book_list(records, ids, keys),
-        "book_metrics_author": exports.book_metrics_author(metrics_df, records),
-        "book_metrics_subject_bic": exports.book_metrics_subject(metrics_df, records, inp.subject_lookups["bic"], "bic"),
-        "book_metrics_subject_bisac": exports.book_metrics_subject(metrics_df, records, inp.subject_lookups["bisac"], "bisac"),
-        "book_metrics_subject_thema": exports.book_metrics_subject(metrics_df, records, inp.subject_lookups["thema"], "thema"),
+        "book_metrics_author": exports.book_metrics_author(metrics_df, records, metric_columns([s for s in specs if s.in_author])),
+        "book_metrics_subject_bic": exports.book_metrics_subject(metrics_df, records, inp.subject_lookups["bic"], "bic", by_subject),
+        "book_metrics_subject_bisac": exports.book_metrics_subject(metrics_df, records, inp.subject_lookups["bisac"], "bisac", by_subject),
+        "book_metrics_subject_thema": exports.book_metrics_subject(metrics_df, records, inp.subject_lookups["thema"], "thema", by_subject),
         "book_metrics_country": exports.book_metrics_country(
             records.select("ISBN13"), inp.countries,
             chosen_rows("google_books_sales", inp.sales), chosen_rows("jstor_country", inp.jstor),
@@ -258,14 +284,66 @@ def onix_analysis_run(spark: SparkSession, folder: str, partners: list[str] | No
     }
     if "irus_oapen" in names:
         tables_out["book_metrics_city"] = exports.book_metrics_city(records.select("ISBN13"), inp.oapen)
-    if "muse_country" in names:
-        institution = exports.book_metrics_institution(ids, inp.muse_institution)
+    if "jstor_institution" in names:
+        institution = exports.book_metrics_institution(ids, tables["jstor_institution"])
         tables_out["book_metrics_institution"] = institution
         tables_out["book_institution_list"] = exports.institution_list(institution)
-    dated = {"book_metrics": out("run", "book_metrics")}
+    dated = {"book_metrics": out("book_metrics")}
     for name, df in tables_out.items():
-        df.write.mode("overwrite").parquet(out("run", name))
-        dated[name] = out("run", name)
-    publish_latest(spark, dated, out("run", "latest"))
+        df.write.mode("overwrite").parquet(out(name))
+        dated[name] = out(name)
+    publish_latest(spark, dated, out("latest"))
     rows = [(name, spark.read.parquet(path).count()) for name, path in dated.items()]
     return spark.createDataFrame(rows, "export string, n_rows long")
+
+
+#: The usage tables that the analysis can take, and the partner that reads each.
+USAGE_PARTNERS = {
+    "google_books_sales": "google_books_sales", "jstor_country": "jstor_country", "jstor_institution": "jstor_institution",
+    "muse_report": "muse_country", "irus_oapen": "irus_oapen", "google_analytics": "google_analytics",
+}
+
+
+def all_partner_analysis(spark: SparkSession, folder: str, partners: Sequence[str] = tuple(USAGE_PARTNERS)) -> DataFrame:
+    """Run the analysis over the chosen usage tables; per partner, catalogue book
+    and month, the partner's figure (NULL when its rows hold none)."""
+    unknown = sorted(set(partners) - set(USAGE_PARTNERS))
+    if unknown:
+        raise PartnerError(f"Unknown partners {unknown}; known: {sorted(USAGE_PARTNERS)}")
+    onix_analysis_run(spark, folder, [USAGE_PARTNERS[name] for name in partners], run="all_partners")
+    inp, figures = Inputs(spark, folder), []
+    for name in partners:
+        spec = BUILT_IN[USAGE_PARTNERS[name]]
+        rows = spark.read.parquet(inp.output("all_partners", f"{spec.name}_matched"))
+        values = F.filter(F.array(*spec.month_values().values()), lambda v: v.isNotNull())
+        value = F.when(F.size(values) > 0, F.aggregate(values, F.lit(0).cast("bigint"), lambda total, v: total + v))
+        figures.append(
+            rows.where(F.col("work_id").isNotNull() & F.col("release_date").isNotNull())
+            .groupBy(F.lit(name).alias("partner"), F.col("isbn13").alias("ISBN13"), "release_date", "work_id", "work_family_id")
+            .agg(F.sum(value).alias("value"))
+        )
+    return reduce(DataFrame.unionByName, figures)
+
+
+#: MUSE usage by country, described by nothing but a dictionary.
+MUSE_PILOT = {
+    "name": "muse_pilot", "table": "muse_report", "isbn_column": "isbn", "release_column": "file_month",
+    "breakdown_column": "country", "value_column": "usage",
+}
+
+
+def dictionary_partner_breakdown(spark: SparkSession, folder: str, partner: Mapping[str, str] = MUSE_PILOT) -> DataFrame:
+    """Add a partner described by a dictionary to the book table and its exports;
+    per catalogue book and month, its figure in total and by breakdown.
+
+    The dictionary must have the entries of ``MUSE_PILOT``, and no others.
+    """
+    wrong = sorted(set(partner) ^ set(MUSE_PILOT))
+    if wrong:
+        raise PartnerError(f"Missing or unknown entries in the partner dictionary: {wrong}")
+    onix_analysis_run(spark, folder, [*DEFAULT_PARTNERS, partner], run=partner["name"])
+    inp, name = Inputs(spark, folder), partner["name"]
+    books = spark.read.parquet(inp.output(name, "book_product")).select("ISBN13", F.explode("months").alias("m"))
+    return books.where(F.col(f"m.{name}").isNotNull()).select(
+        F.lit(name).alias("partner"), "ISBN13", F.col("m.month").cast("date").alias("release_date"), f"m.{name}.total", f"m.{name}.breakdown"
+    )

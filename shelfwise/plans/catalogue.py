@@ -6,11 +6,14 @@ and return what they wrote."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.operators import crossref, onix, quality, works
+from shelfwise.operators import crossref, onix, onix_feed, quality, works
 from shelfwise.plans.inputs import Inputs
+from shelfwise.sources.partitions import write_snapshot
 
 
 def _write_and_read(df: DataFrame, spark: SparkSession, path: str) -> DataFrame:
@@ -52,6 +55,17 @@ def collapse_keywords(spark: SparkSession, folder: str) -> DataFrame:
     return onix.collapse_keywords(Inputs(spark, folder).onix)
 
 
+def ingest_onix_feed(spark: SparkSession, folder: str, snapshot_date: dt.date | None = None) -> DataFrame:
+    """Flatten a publisher's feed, written as the catalogue snapshot of
+    ``snapshot_date`` (default: today); returns that snapshot."""
+    inp, day = Inputs(spark, folder), snapshot_date or dt.date.today()
+    flat = onix_feed.flatten_feed(inp.table("onix_feed"), inp.table("onix_codes"))
+    path = inp.output("onix_feed_snapshots")
+    write_snapshot(flat, path, day)
+    written = spark.read.schema(flat.withColumn("snapshot_date", F.lit(day)).schema).parquet(path)
+    return written.where(F.col("snapshot_date") == F.lit(day)).drop("snapshot_date")
+
+
 def condition_onix(spark: SparkSession, folder: str) -> DataFrame:
     """Run all conditioning steps; write the conditioned catalogue and the
     rejects; return the conditioned catalogue."""

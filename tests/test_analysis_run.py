@@ -2,15 +2,23 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
 
 import pytest
 from pyspark.sql import functions as F
 
-from shelfwise.operators.partners import resolve_partners
+from shelfwise.operators.partners import PartnerError, resolve_partners
 from shelfwise.operators.product import nested_months
-from shelfwise.plans.books import book_metrics, onix_analysis_run
+from shelfwise.plans.books import (
+    MUSE_PILOT,
+    all_partner_analysis,
+    book_metrics,
+    dictionary_partner_breakdown,
+    onix_analysis_run,
+)
+from shelfwise.plans.delivery import dated_export_runs
 from shelfwise.plans.inputs import Inputs
 
 ALWAYS = {
@@ -63,3 +71,34 @@ def test_a_dictionary_partner_may_name_its_own_columns(spark):
     months = nested_months([spec], {"library": rows})
     assert months.count() == 2
     assert {(r.isbn13, r.library) for r in spec.value_rows(rows).collect()} == {("978a", 2), ("978a", 3), ("978b", 1)}
+
+
+def test_leaving_a_partner_out_changes_no_other(spark, tiny_dir):
+    two = all_partner_analysis(spark, tiny_dir, ["google_analytics", "jstor_country"]).collect()
+    one = all_partner_analysis(spark, tiny_dir, ["jstor_country"]).collect()
+    assert sorted(r for r in two if r.partner == "jstor_country") == sorted(one) and len(two) > len(one) > 0
+    with pytest.raises(PartnerError, match="no_such_platform"):
+        all_partner_analysis(spark, tiny_dir, ["no_such_platform"])
+
+
+def test_a_dictionary_partner_reaches_the_exports(spark, tiny_dir):
+    dictionary_partner_breakdown(spark, tiny_dir)
+    for export in ("book_metrics", "book_metrics_author", "book_metrics_subject_bic"):
+        table = spark.read.parquet(Inputs(spark, tiny_dir).output("muse_pilot", export))
+        assert table.where("muse_pilot > 0").count() > 0
+    with pytest.raises(PartnerError, match="breakdown_column"):
+        dictionary_partner_breakdown(spark, tiny_dir, {k: v for k, v in MUSE_PILOT.items() if k != "breakdown_column"})
+
+
+def test_dated_runs_keep_their_exports(spark, tiny_dir):
+    early, late = dt.date(2021, 12, 31), dt.date(2022, 12, 31)
+    first = {r.export: r for r in dated_export_runs(spark, tiny_dir, [late]).collect()}
+    assert len(first) == 5 and all(r.latest for r in first.values())
+    second = {r.export: r for r in dated_export_runs(spark, tiny_dir, [early]).collect()}
+    assert not any(r.latest for r in second.values())
+    assert 0 < second["book_metrics"].n_rows < first["book_metrics"].n_rows
+    assert second["book_list"].n_rows == first["book_list"].n_rows
+    out = Inputs(spark, tiny_dir).output
+    assert spark.read.parquet(out("dated_runs", "latest", "book_metrics")).count() == first["book_metrics"].n_rows
+    kept = spark.read.parquet(out("dated_runs", "exports", early.isoformat(), "book_metrics"))
+    assert kept.where(F.col("release_date") > F.lit(early)).count() == 0

@@ -74,6 +74,11 @@ JOBS = {
     "top_books_per_month": usage_jobs.top_books_per_month,
     "usage_month_over_month": usage_jobs.usage_month_over_month,
     "work_usage_totals": books.work_usage_totals,
+    "ingest_onix_feed": catalogue.ingest_onix_feed,
+    "book_partner_metadata": books.book_partner_metadata,
+    "book_metrics_summaries": books.book_metrics_summaries,
+    "all_partner_analysis": books.all_partner_analysis,
+    "dictionary_partner_breakdown": books.dictionary_partner_breakdown,
 }
 
 FOLDERS = ["sf0.001", "odd"]
