@@ -4,7 +4,7 @@ Boilerplate shows only across documents. Every line is normalised and hashed,
 and the documents of a host (here: a source) that hold it are counted. Lines
 above the limit are removed, and a document that keeps too few words is
 rejected. Copies of one text count once, so that a much-copied article is not
-taken for boilerplate: a document is known by its longest line.
+taken for boilerplate: a document is known by a hash of its whole text.
 """
 
 from __future__ import annotations
@@ -37,7 +37,7 @@ NORMAL = flat_text.lower_case()
 NORMAL[ord("0") : ord("9") + 1] = ord("0")
 
 LINES = "array<struct<line:bigint,n_words:int>>"
-FIGURES = f"n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, longest_line bigint, lines {LINES}"
+FIGURES = f"n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, lines {LINES}"
 
 
 def _again(owner: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -81,19 +81,16 @@ def figures(part: flat_text.Slice) -> list[pa.Array]:
     line = line_hashes(part, found, first[wordy], last[wordy])
     size, line_owner = (last - first)[wordy], line_owner[wordy]
     bounds = np.searchsorted(line_owner, np.arange(len(n_words) + 1))
-    longest = np.zeros(len(n_words), np.int64)
-    by_size = np.lexsort((line, size))
-    longest[line_owner[by_size]] = line[by_size]  # the last one written is the longest
     lines = pa.StructArray.from_arrays([pa.array(line), pa.array(size, pa.int32())], ["line", "n_words"])
-    counts = [n_words, flat_text.per_text(is_char, part.offsets), n_symbols, flat_text.per_text(dup, rows.bounds), n_repeat, longest]
+    counts = [n_words, flat_text.per_text(is_char, part.offsets), n_symbols, flat_text.per_text(dup, rows.bounds), n_repeat]
     return [*map(pa.array, counts), pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), lines)]
 
 
 def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = ["doc_id", "host", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "longest_line", "lines"]
+    names = ["doc_id", "host", "text_hash", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "lines"]
     for batch in batches:
-        for part in flat_text.slices(batch.column(2)):
-            keys = [batch.column(k).slice(part.first, part.last - part.first) for k in (0, 1)]
+        for part in flat_text.slices(batch.column(3)):
+            keys = [batch.column(k).slice(part.first, part.last - part.first) for k in range(3)]
             yield pa.RecordBatch.from_arrays([*keys, *figures(part)], names)
 
 
@@ -116,9 +113,10 @@ def quality_figures(
     for itself and count once for their lines. The texts are read once and never shuffled:
     only line hashes are.
     """
-    texts = docs.select(F.col("doc_id").cast("bigint"), F.col(host).cast("string").alias("host"), F.col("text").cast("string"))
-    measured = materialize(texts.mapInArrow(_measure, f"doc_id bigint, host string, {FIGURES}"), "quality-figures")
-    lines = measured.select("host", "longest_line", F.explode(F.array_distinct("lines.line")).alias("line"))
+    text = F.col("text").cast("string")
+    texts = docs.select(F.col("doc_id").cast("bigint"), F.col(host).cast("string").alias("host"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
+    measured = materialize(texts.mapInArrow(_measure, f"doc_id bigint, host string, text_hash bigint, {FIGURES}"), "quality-figures")
+    lines = measured.select("host", "text_hash", F.explode(F.array_distinct("lines.line")).alias("line"))
     frequent = (
         lines.distinct()
         .groupBy("host", "line")
@@ -134,7 +132,7 @@ def quality_figures(
     )
     failed = failed_base(F.col("n_words"), F.col("n_repeat_words"))
     boilerplate = F.coalesce("n_boilerplate_words", F.lit(0))
-    return measured.drop("lines", "longest_line", "host").join(removed, "doc_id", "left").select(
+    return measured.drop("lines", "text_hash", "host").join(removed, "doc_id", "left").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         failed.alias("base_failed"),
         (~failed & (F.col("n_words") - boilerplate >= min_words_left * F.col("n_words"))).alias("kept"),

@@ -92,6 +92,16 @@ def test_boilerplate_lines_go_and_depleted_documents_too(spark):
     assert kept == {k: own(k, 20) for k in range(5)}
 
 
+def test_a_notice_longer_than_the_texts_above_it_is_boilerplate(spark):
+    """Documents that share their longest line count each; copies of one text count once."""
+    own = lambda k, n: " ".join(f"{chr(97 + k)}w{chr(97 + j)}" for j in range(n))
+    notice = "All rights reserved by the owners of this page and of all pages below it since the year 2001"
+    texts = [f"{own(k, 12)}\n{notice}" for k in range(5)] + [f"only this\n{notice}"] + [own(9, 20)] * 5
+    docs = frame(spark, texts).selectExpr("doc_id", "text", "'one' AS source")
+    kept = {r.doc_id: r.text for r in quality_rules.keep_good(docs, max_line_documents=3).collect()}
+    assert kept == {k: own(k, 12) for k in range(5)} | {k: own(9, 20) for k in range(6, 11)}
+
+
 def test_classifiers_learn_what_is_held_out(spark):
     """Made-up texts: 'bad' marks toxic sentences, marks at word ends poor ones."""
     draw = random.Random(4)
