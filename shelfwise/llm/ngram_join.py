@@ -24,7 +24,7 @@ from math import log2
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.context import materialize
@@ -37,8 +37,9 @@ WORDS = 4
 PERCENT = 85
 #: The n-grams with hashes below this share of all tell unlike documents apart.
 SHARE = 0.25
-#: A larger family is searched in parts.
+#: A family with more documents, or more bytes of n-grams, is searched in parts.
 PART_DOCUMENTS = 20_000
+PART_BYTES = 64 << 20
 #: Weighs merging against probing; a larger one merges more lists.
 MERGE_WEIGHT = 0.02
 
@@ -195,7 +196,12 @@ def _search(families: DataFrame, percent: int) -> DataFrame:
         node, links = rows["node"].to_numpy(), family_links(rows.reset_index(drop=True), percent)
         return pd.DataFrame({"src": node[links[:, 0]], "dst": node[links[:, 1]]})
 
-    return materialize(families.select("family", "part", "node", "grams", "label", "visitor").groupBy("family", "part").applyInPandas(run, "src bigint, dst bigint"), "links")
+    return materialize(families.select("family", "part", "block", "node", "grams", "label", "visitor").groupBy("family", "part", "block").applyInPandas(run, "src bigint, dst bigint"), "links")
+
+
+def _pieces() -> Column:
+    """In how many pieces a group of documents is dealt, so that none is too large for a task."""
+    return F.ceil(F.greatest(F.count("*") / PART_DOCUMENTS, F.sum("n_bytes") / PART_BYTES))
 
 
 def _family_edges(prefixes: DataFrame) -> DataFrame:
@@ -229,10 +235,11 @@ def similar_documents(docs: DataFrame, width: int = WORDS, percent: int = PERCEN
 
     family = connected_components(prefixes, _family_edges(prefixes)).select("node", F.col("label").alias("family"))
     family = materialize(family, "families")
-    parts = family.groupBy("family").agg(F.ceil(F.count("*") / PART_DOCUMENTS).alias("parts"), F.count("*").alias("n")).where("n > 1")
-    members = prefixes.select("node", "grams").join(family.join(parts, "family"), "node")
+    parts = prefixes.select("node", F.length("grams").alias("n_bytes")).join(family, "node").groupBy("family").agg(_pieces().alias("parts"), F.count("*").alias("n")).where("n > 1")
+    parts = materialize(parts, "family-parts")
+    members = prefixes.join(family.join(parts, "family"), "node")
     own = members.withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
-    links = _search(own.withColumn("label", F.col("node")).withColumn("visitor", F.lit(False)), percent)
+    links = _search(own.withColumn("block", F.lit(0)).withColumn("label", F.col("node")).withColumn("visitor", F.lit(False)), percent)
     if not parts.where("parts > 1").isEmpty():
         links = _across_parts(own.where("parts > 1"), links, percent)
 
@@ -246,18 +253,31 @@ def similar_documents(docs: DataFrame, width: int = WORDS, percent: int = PERCEN
 
 def _across_parts(own: DataFrame, links: DataFrame, percent: int) -> DataFrame:
     """Links between the parts of large families. First one document of each
-    group visits all parts, which joins their main groups; then each document outside
-    its family's main group does. Two documents of one group need no link."""
+    group visits other parts, which joins their main groups; then each document outside
+    its family's main group does. Two documents of one group need no link.
+
+    A document visits only parts where another has one of its rare n-grams, as
+    all it links to do. A part's visitors come in blocks, each searched by itself."""
+    own = materialize(own.select("node", "family", "part", "grams", "rare"), "part-members")
+    rare = own.select("node", "part", F.explode("rare").alias("gram"))
+    places = rare.select("gram", "part").distinct()
+    label = materialize(connected_components(own.select("node"), links), "part-labels")
+    first = label.where("node = label").select("node")
     for everyone_outside in (False, True):
-        label = materialize(connected_components(own.select("node"), links), "part-labels")
-        rows = own.drop("label", "visitor").join(label, "node")
+        guests = first
         if everyone_outside:
-            main = rows.groupBy("family", "label").count().groupBy("family").agg(F.max_by("label", F.struct("count", "label")).alias("main"))
-            guests = rows.join(main, "family").where("label <> main").drop("main")
-        else:
-            guests = rows.where("node = label")
-        guests = guests.withColumn("home", F.col("part")).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).where("part <> home").drop("home")
-        both = rows.withColumn("visitor", F.lit(False)).unionByName(guests.withColumn("visitor", F.lit(True)))
+            label = materialize(connected_components(own.select("node"), links), "part-labels")
+            groups = own.select("node", "family").join(label, "node")
+            main = groups.groupBy("family", "label").count().groupBy("family").agg(F.max_by("label", F.struct("count", "label")).alias("main"))
+            guests = groups.join(main, "family").where("label <> main").select("node").join(first, "node", "left_anti")
+        visits = rare.withColumnRenamed("part", "home").join(guests, "node").join(places, "gram").where("part <> home").select("node", "part").distinct()
+        rows = own.join(label, "node").drop("rare")
+        visits = materialize(visits, "visits")
+        sizes = own.select("node", "family", F.length("grams").alias("n_bytes"))
+        blocks = materialize(visits.join(sizes, "node").groupBy("family", "part").agg(_pieces().alias("blocks")), "visitor-blocks")
+        visitors = visits.join(rows.drop("part"), "node").join(blocks, ["family", "part"]).withColumn("block", F.pmod(F.xxhash64("node", "part"), "blocks"))
+        hosts = rows.join(blocks, ["family", "part"]).withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        both = hosts.withColumn("visitor", F.lit(False)).unionByName(visitors.withColumn("visitor", F.lit(True)))
         links = materialize(links.unionByName(_search(both, percent)), "part-links")
     return links
 

@@ -93,6 +93,24 @@ def test_similar_documents_are_those_of_all_pairs(spark, monkeypatch, part):
     assert [found[k] for k in range(len(texts))] == groups(texts, 4, 85)
 
 
+def test_large_families_of_unlike_documents_are_searched_in_bounded_groups(spark, monkeypatch):
+    """Pages made of a few common phrases form one family, though few are alike."""
+    search = ngram_join.family_links
+
+    def bounded(rows, percent):
+        assert len(rows) <= 130, f"{len(rows)} documents in one group"
+        return search(rows, percent)
+
+    monkeypatch.setattr(ngram_join, "PART_DOCUMENTS", 40)
+    monkeypatch.setattr(ngram_join, "family_links", bounded)
+    draw = random.Random(6)
+    phrases = [" ".join(f"p{k}w{j}" for j in range(6)) for k in range(8)]
+    texts = [" ".join(draw.choices(phrases, k=7)) for _ in range(400)]
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in ngram_join.similar_documents(frame(spark, texts)).collect()}
+    want = groups(texts, 4, 85)
+    assert [found[k] for k in range(len(texts))] == want and len({g for _, g in want}) > 200
+
+
 def hits(texts, items, width):
     def words(text):
         return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
