@@ -3,7 +3,8 @@
 Each source's documents fall by hash into blocks of bounded size. A source's
 target says how many rounds of all its blocks the mix takes, and how far into
 one more round it goes; the block where that round stops is filled document by
-document. A splitting tree then deals the drawn blocks to output shards: each
+document. A long document is a block of its own, which that round passes over
+if it doesn't fit. A splitting tree then deals the drawn blocks to output shards: each
 node draws, from a multivariate hypergeometric distribution, how many blocks of
 every source go left. So every shard is a fair sample of the mix while the
 quotas hold exactly, and no shard needs to know another.
@@ -13,7 +14,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.context import materialize
@@ -24,8 +25,10 @@ WEIGHTS = (1, 2, 3)
 #: A source gives at most so many times its size.
 MOST_REPEATS = 3
 BLOCK_WORDS = 100_000
+#: A document with more than this share of a block's words is a block of its own.
+LONG_SHARE = 0.1
 SHARD_BLOCKS = 64
-#: Orders tried to fill the last block of a source.
+#: Orders tried to fill the last round, and the last block, of a source.
 ORDERS = 50
 SEED = 20240229
 
@@ -87,6 +90,31 @@ def _fill(rows: pd.DataFrame) -> pd.DataFrame:
     return rows.assign(copies=rows["copies"] + best[1])
 
 
+def _last_round(blocks: pd.DataFrame) -> pd.DataFrame:
+    """Which of a source's blocks its last round takes whole, and the budget of
+    the one where it stops. Blocks that are drawn get the first ranks."""
+    blocks = blocks.sort_values(["place", "block"]).reset_index(drop=True)
+    words, long = blocks["words"].tolist(), (blocks["block"] < 0).to_numpy()
+    rest, best = float(blocks["rest"].iloc[0]), None
+    for attempt in range(ORDERS):
+        # What is left over beside a long document is filled if that one goes first.
+        order = [np.arange(len(words)), np.argsort(~long, kind="stable")][attempt] if attempt < 2 else np.random.default_rng([SEED, attempt]).permutation(len(words))
+        left, whole, budget = rest, np.zeros(len(words), np.int32), np.full(len(words), np.nan)
+        for k in order.tolist():
+            if words[k] <= left:
+                whole[k], left = 1, left - words[k]
+            elif left > 0 and not long[k]:
+                budget[k], left = left, 0.0
+        if best is None or left < best[0]:
+            best = left, whole, budget
+        if left <= rest / 1000:
+            break
+    blocks = blocks.assign(whole=best[1], budget=best[2])
+    drawn = (blocks["whole"] > 0) | blocks["budget"].notna()
+    blocks = blocks.iloc[np.argsort(~drawn.to_numpy(), kind="stable")]
+    return blocks.assign(rank=np.arange(len(blocks)))[["number", "block", "rank", "rounds", "whole", "budget"]]
+
+
 def plan_mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, seed: int = SEED) -> DataFrame:
     """Per document: ``size`` in words, its source's ``source_size`` and
     ``target``, ``copies`` that the mix takes, and ``shards``, one for each copy.
@@ -111,23 +139,15 @@ def plan_mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, seed: int =
         sized.alias("d")
         .join(sources.alias("s"), F.col("d.source").eqNullSafe(F.col("s.source")))
         .select("doc_id", "size", "number", "source_size", "target", "rounds", F.xxhash64(F.lit(seed), "doc_id", "size").alias("place"), "n_blocks")
-        .withColumn("block", F.pmod(F.xxhash64("place"), "n_blocks"))
+        .withColumn("block", F.when(F.col("size") > LONG_SHARE * BLOCK_WORDS, -1 - F.pmod("place", F.lit(1 << 62))).otherwise(F.pmod(F.xxhash64("place"), "n_blocks")))
         .drop("n_blocks")
     )
-    # Blocks in shuffled order, and how far the last round goes.
-    order = Window.partitionBy("number").orderBy(F.xxhash64(F.lit(seed), "number", "block"), "block")
-    rest = F.col("target") - F.col("rounds") * F.col("source_size")
     blocks = (
         dealt.groupBy("number", "block")
-        .agg(F.sum("size").alias("words"), F.first("rounds").alias("rounds"), F.first("target").alias("target"), F.first("source_size").alias("source_size"))
-        .withColumn("rank", F.row_number().over(order) - 1)
-        .withColumn("before", F.sum("words").over(order) - F.col("words"))
-        .withColumn("budget", F.greatest(F.lit(0.0), rest - F.col("before")))
-        .select(
-            "number", "block", "rank", "rounds",
-            (F.col("budget") >= F.col("words")).cast("int").alias("whole"),
-            F.when((F.col("budget") > 0) & (F.col("budget") < F.col("words")), F.col("budget")).alias("budget"),
-        )
+        .agg(F.sum("size").alias("words"), F.first("rounds").alias("rounds"), F.first(F.col("target") - F.col("rounds") * F.col("source_size")).alias("rest"))
+        .withColumn("place", F.xxhash64(F.lit(seed), "number", "block"))
+        .groupBy("number")
+        .applyInPandas(_last_round, "number int, block bigint, rank int, rounds int, whole int, budget double")
     )
     blocks = materialize(blocks, "mix-blocks")
     counts = {r["number"]: r for r in blocks.groupBy("number").agg(F.count("*").alias("n"), F.sum(F.col("rounds") + F.col("whole") + F.col("budget").isNotNull().cast("int")).alias("drawn")).collect()}

@@ -138,6 +138,18 @@ def test_mix_meets_its_targets(spark):
     assert mixed.columns == docs.columns and mixed.count() == sum(r.copies for r in plan if r["size"])
 
 
+def test_a_long_document_does_not_keep_a_source_from_its_target(spark, monkeypatch):
+    monkeypatch.setattr(source_mix, "BLOCK_WORDS", 1000)
+    texts = [("w " * 5000, "a"), *[("w " * 20, "a")] * 250, *[("w " * 20, "b")] * 400]
+    docs = spark.createDataFrame([(k, *row) for k, row in enumerate(texts)], "doc_id bigint, text string, source string")
+    for seed in range(5):
+        taken = Counter()
+        for row in source_mix.plan_mix(docs, (1, 2), seed).collect():
+            assert len(row.shards) == row.copies
+            taken[row.target] += row.size * row.copies
+        assert taken == {6000: 6000, 12000: 12000}
+
+
 def test_archives_give_back_every_page(spark):
     html = ["<p>one", "<p>one", "", None, "<p>é", "<p>one"]
     urls = ["http://www.a.org/x?y=1", "http://www.a.org/x?y=1", "https://a.org", None, "not a url", "http://b.a.org:8080/"]
