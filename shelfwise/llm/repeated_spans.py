@@ -1,9 +1,10 @@
 """Remove long passages that occur more than once, byte for byte.
 
 Every place where ``length`` bytes fit starts a suffix, and equal suffixes, cut
-at that depth, are repeated passages. They are found by a radix sort that
-starts with the most significant digit and drops each group of one at once, so
-that hardly any suffix is ever compared to its full depth:
+at that depth, are repeated passages. They are found by grouping hashes of
+pieces of the suffixes, here called digits. Nothing is ordered by its leading
+bytes. Each pass drops groups of one at once, so that hardly any suffix is ever
+compared to its full depth:
 
 1. The first digit of a suffix is the piece of half the depth with the least
    hash among those inside its depth. Equal suffixes have it at the same place,
