@@ -1,5 +1,5 @@
 """Corpus jobs over a folder of input tables: one Parquet dataset each for
-``documents``, ``pages``, ``benchmark`` and ``labels``. Every job covers its whole table."""
+``documents``, ``pages``, ``benchmark``, ``labels`` and ``embeddings``. Every job covers its whole table."""
 
 from __future__ import annotations
 
@@ -17,7 +17,9 @@ from shelfwise.llm import (
     token_attribution,
     token_files,
     toxicity,
+    vector_search,
     web_archive,
+    whitening,
 )
 from shelfwise.llm.tokens import tokenizer_file
 
@@ -86,3 +88,13 @@ def token_file_contents(spark: SparkSession, folder: str) -> DataFrame:
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Write all pages as web archives; per page, what reading them back through the index gives."""
     return web_archive.archive_pages(_table(spark, folder, "pages")).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """For every twentieth vector: the 20 others with the largest inner products."""
+    return vector_search.top_matches(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vector: its 32 leading components, scaled to unit variance."""
+    return whitening.whiten(_table(spark, folder, "embeddings"), components=32)
