@@ -7,11 +7,12 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfwise import schemas
 from shelfwise.operators import metrics, usage
 from shelfwise.plans.inputs import Inputs
-from shelfwise.sources import loaders, muse, partitions
+from shelfwise.sources import loaders, muse, partitions, report_folders
 from shelfwise.sources.tables import RELEASE_COLUMN, read_month_partitions, read_table
 
 
@@ -31,9 +32,12 @@ def load_google_books_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def google_books_sales_month_check(spark: SparkSession, folder: str) -> DataFrame:
-    """Per report month: lines dated outside the month; a strict load refuses
-    months where ``ok`` is false."""
-    return loaders.google_books_sales_month_check(Inputs(spark, folder).sales)
+    """Per report month: lines dated outside the month. Months where ``ok`` is
+    true are loaded; the others are refused, and the check's table lists them."""
+    inp = Inputs(spark, folder)
+    table, quarantine, checks = (inp.output("google_books_checked", name) for name in ("sales", "quarantine", "months"))
+    loaders.load_google_books_months(inp.sales, table, quarantine, checks)
+    return loaders.google_books_sales_month_check(inp.sales)
 
 
 def load_jstor_country(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,32 +72,47 @@ def load_irus_oapen(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _of_these_files(spark: SparkSession, table: str, schema: StructType, report: DataFrame) -> DataFrame:
+    return read_month_partitions(spark, table, schema).join(report.select("file_month").distinct(), "file_month", "left_semi")
+
+
 def ingest_muse_country(spark: SparkSession, folder: str) -> DataFrame:
-    """Reshape MUSE lines to the country table, written by release month."""
+    """Reshape the lines of MUSE's monthly files to the country table, written by
+    file and month of use; returns the rows of these files."""
     inp = Inputs(spark, folder)
-    country, institution = inp.output("muse_country"), inp.output("muse_institution")
-    loaders.load_muse(inp.muse_report, country, institution, strict=False)
-    return spark.read.parquet(country).select(
+    table = inp.output("muse_country")
+    loaders.load_muse_country(inp.muse_report, table)
+    return _of_these_files(spark, table, schemas.MUSE_COUNTRY, inp.muse_report).select(
         "book_id", "isbn", "title", "type", "usage", "country_id", "country", "release_date"
     )
 
 
 def ingest_muse_institution(spark: SparkSession, folder: str) -> DataFrame:
-    """Reshape MUSE lines to the institution table, written by release month."""
+    """Reshape the lines of MUSE's monthly files to the institution table, written
+    by file and month of use; returns the rows of these files."""
     inp = Inputs(spark, folder)
-    table = inp.output("muse_institution_only")
-    from shelfwise import schemas
-    from shelfwise.sources.tables import conform_to_schema, write_month_partitions
-
-    write_month_partitions(conform_to_schema(muse.muse_institution(inp.muse_report), schemas.MUSE_INSTITUTION), table)
-    return spark.read.parquet(table).select(
+    table = inp.output("muse_institution")
+    loaders.load_muse_institution(inp.muse_report, table)
+    return _of_these_files(spark, table, schemas.MUSE_INSTITUTION, inp.muse_report).select(
         "book_id", "isbn", "title", "type", "usage", "institution_ids", "institution", "release_date"
     )
 
 
 def muse_report_month_check(spark: SparkSession, folder: str) -> DataFrame:
-    """Per MUSE monthly file: whether every line carries the file's year and month."""
-    return muse.muse_report_month_check(Inputs(spark, folder).muse_report)
+    """Per MUSE monthly file: whether every line carries the file's year and
+    month. Files that do are loaded; the others are refused, and the check's table lists them."""
+    inp = Inputs(spark, folder)
+    country, institution, checks = (inp.output("muse_checked", name) for name in ("country", "institution", "files"))
+    loaders.load_muse_months(inp.muse_report, country, institution, checks)
+    return muse.muse_report_month_check(inp.muse_report)
+
+
+def load_report_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the partners' monthly report files, whose headings change between
+    months, and refuse files that hold lines of another month; returns the loaded rows."""
+    inp = Inputs(spark, folder)
+    rows = report_folders.load_report_folder(inp.table("report_lines"), inp.output("report_usage"), inp.output("report_files"))
+    return rows.select("partner", "file_name", "line_no", "isbn", "title", "country", "value", "release_date")
 
 
 # -------------------------------------------------------------- bookkeeping

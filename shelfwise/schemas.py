@@ -101,11 +101,11 @@ MUSE_REPORT = _struct(
 
 MUSE_COUNTRY = _struct(
     ("book_id", S), ("isbn", S), ("title", S), ("type", S), ("usage", L),
-    ("country_id", S), ("country", S), ("release_date", DT),
+    ("country_id", S), ("country", S), ("file_month", DT), ("release_date", DT),
 )
 MUSE_INSTITUTION = _struct(
     ("book_id", S), ("isbn", S), ("title", S), ("type", S), ("usage", L),
-    ("institution_ids", S), ("institution", S), ("release_date", DT),
+    ("institution_ids", S), ("institution", S), ("file_month", DT), ("release_date", DT),
 )
 
 UCL_DISCOVERY = _struct(

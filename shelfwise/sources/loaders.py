@@ -5,7 +5,7 @@ rejects (same columns), enforces the declared schema, and writes accepted
 rows with dynamic partition overwrite so a re-loaded month replaces the old
 copy. Month checks that must stop a load (Google Books lines dated outside
 their report month, MUSE files carrying another period) are computed with one
-aggregation and enforced before anything is written.
+aggregation before anything is written: months that fail are refused and listed, the others load.
 """
 
 from __future__ import annotations
@@ -18,7 +18,8 @@ from pyspark.sql.types import StructType
 
 from shelfwise import schemas
 from shelfwise.functions.dates import month_end_of_text
-from shelfwise.sources.tables import conform_to_schema, replace_months, required_ok, write_month_partitions
+from shelfwise.sources import muse
+from shelfwise.sources.tables import conform_to_schema, read_month_partitions, replace_months, required_ok, write_month_partitions
 
 
 @dataclass(frozen=True)
@@ -47,6 +48,15 @@ class LoadRefused(RuntimeError):
     """A monthly check failed; nothing was written."""
 
 
+def passing_months(rows: DataFrame, check: DataFrame, month: str, ok: str, checks: str) -> DataFrame:
+    """The rows of months that pass a check, which has one row for each ``month``
+    and says in ``ok`` whether it passes. Its outcome is kept in the table
+    ``checks``, where a month that is checked again replaces its entry."""
+    write_month_partitions(check, checks, month)
+    passed = read_month_partitions(rows.sparkSession, checks, check.schema).where(ok).select(month)
+    return rows.join(passed, month, "left_semi")
+
+
 # --------------------------------------------------------------- Google Books
 
 
@@ -89,6 +99,13 @@ def load_google_books_sales(sales: DataFrame, table: str, quarantine: str, stric
     return split
 
 
+def load_google_books_months(sales: DataFrame, table: str, quarantine: str, checks: str) -> Split:
+    """Load the months whose lines all lie within them, and refuse the others
+    whole (see :func:`passing_months`); what a refused month had loaded before stays."""
+    good = passing_months(sales, google_books_sales_month_check(sales), "release_date", "ok", checks)
+    return load_google_books_sales(good, table, quarantine)
+
+
 # ---------------------------------------------------------------------- JSTOR
 
 
@@ -143,17 +160,24 @@ def load_irus_oapen(oapen: DataFrame, table: str, quarantine: str) -> Split:
 # ----------------------------------------------------------------------- MUSE
 
 
-def load_muse(report: DataFrame, country_table: str, institution_table: str, strict: bool = True) -> None:
-    """Reshape MUSE lines and load both usage tables. With ``strict`` a file
-    whose lines carry another period than the file's month is refused."""
-    from shelfwise.sources.muse import muse_country, muse_institution, muse_report_month_check
+#: MUSE tables keep the month of the file apart from the month of use.
+MUSE_PARTITIONS = ("file_month", "release_date")
 
-    if strict:
-        bad = muse_report_month_check(report).where(~F.col("consistent"))
-        failing = bad.select("file_month").limit(20).collect()
-        if failing:
-            raise LoadRefused(f"MUSE files with inconsistent periods: {failing}")
-    write_month_partitions(conform_to_schema(muse_country(report), schemas.MUSE_COUNTRY), country_table)
-    write_month_partitions(
-        conform_to_schema(muse_institution(report), schemas.MUSE_INSTITUTION), institution_table
-    )
+
+def load_muse_country(report: DataFrame, table: str) -> None:
+    """Load the country rows of monthly files. A file replaces what it loaded
+    before, in whatever months its lines were used, and nothing of other files."""
+    replace_months(conform_to_schema(muse.muse_country(report), schemas.MUSE_COUNTRY), report, table, MUSE_PARTITIONS)
+
+
+def load_muse_institution(report: DataFrame, table: str) -> None:
+    """Load the institution rows of monthly files, as :func:`load_muse_country` does."""
+    replace_months(conform_to_schema(muse.muse_institution(report), schemas.MUSE_INSTITUTION), report, table, MUSE_PARTITIONS)
+
+
+def load_muse_months(report: DataFrame, country_table: str, institution_table: str, checks: str) -> None:
+    """Load both usage tables from the files whose lines all carry the file's
+    month, and refuse the others whole (see :func:`passing_months`)."""
+    good = passing_months(report, muse.muse_report_month_check(report), "file_month", "consistent", checks)
+    load_muse_country(good, country_table)
+    load_muse_institution(good, institution_table)

@@ -30,7 +30,7 @@ def muse_country(report: DataFrame) -> DataFrame:
     """One row per report line and distinct valid ISBN, for the country table."""
     return _explode_isbns(report).select(
         "book_id", F.col("_isbn").alias("isbn"), "title", "type", "usage",
-        "country_id", "country", F.col("_release").alias("release_date"),
+        "country_id", "country", "file_month", F.col("_release").alias("release_date"),
     )
 
 
@@ -39,7 +39,7 @@ def muse_institution(report: DataFrame) -> DataFrame:
     Lines without an institution still yield rows (institution NULL)."""
     return _explode_isbns(report).select(
         "book_id", F.col("_isbn").alias("isbn"), "title", "type", "usage",
-        "institution_ids", "institution", F.col("_release").alias("release_date"),
+        "institution_ids", "institution", "file_month", F.col("_release").alias("release_date"),
     )
 
 

@@ -9,7 +9,8 @@ column functions only.
 
 Heading rule shared by the reports: ``%`` becomes ``Perc`` and every run of
 characters other than letters, digits and ``_`` becomes one ``_``
-("Book Visits (BV)" -> "Book_Visits_BV_").
+("Book Visits (BV)" -> "Book_Visits_BV_"). Headings may change their order, name
+and number between files: each file is read by its own.
 """
 
 from __future__ import annotations
@@ -18,13 +19,16 @@ import csv
 import datetime as dt
 import re
 from collections.abc import Sequence
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from shelfwise import schemas
 from shelfwise.sources.loaders import Split, split_rows
+from shelfwise.sources.report_lines import by_headings, file_headings, text_lines
 
 FILE = "_file"
 
@@ -75,21 +79,42 @@ def conform_text(df: DataFrame, schema: StructType) -> DataFrame:
     return df.select(*cols)
 
 
-# --------------------------------------------------------------- Google Books
+# ------------------------------------------------- files with a heading row
 
 
-def _read_utf16_tsv(spark: SparkSession, path: str) -> DataFrame:
-    """UTF-16 tab-separated files with a heading row, every value as text.
-    ``multiLine`` is required for UTF-16: without it the last column of
-    each line keeps a stray line-end byte."""
-    raw = (
-        spark.read.option("header", True).option("sep", "\t").option("encoding", "UTF-16")
-        .option("multiLine", True).csv(path)
-    )
-    return raw.select(
-        *[F.col(f"`{c}`").alias(normalise_heading(c)) for c in raw.columns],
-        F.col("_metadata.file_path").alias(FILE),
-    )
+def read_by_headings(spark: SparkSession, path: str, sep: str = ",", encoding: str = "UTF-8") -> DataFrame:
+    """Delimited files with a heading row each, every value as text, and the
+    file in ``_file``. Files with the same heading row are read together, each such group
+    by its own headings, and united by name; a column that a file lacks is NULL there.
+
+    Columns are named by :func:`normalise_heading`; of two that get one name the
+    first is read. ``multiLine`` lets quoted fields span lines, and UTF-16 requires it:
+    without it the last column of each line keeps a stray line-end byte."""
+    options = {"encoding": encoding, "multiLine": True, "escape": '"'}
+    whole = spark.read.options(sep="\u0001", quote="", **options).schema("heading string").csv(path)  # no report has this separator
+    first = whole.select(F.col("_metadata.file_path").alias("file"), "heading", F.monotonically_increasing_id().alias("row"))
+    layouts = first.groupBy("file").agg(F.min_by("heading", "row").alias("heading")).groupBy("heading").agg(F.collect_list("file").alias("files"))
+    parts = []
+    for layout in layouts.orderBy("heading").collect():  # one row for each layout
+        files = [re.sub(r"([\[\]{}*?\\])", r"\\\1", unquote(f)) for f in layout["files"]]
+        names = next(csv.reader([layout["heading"]], delimiter=sep))
+        schema = StructType([StructField(f"c{k}", StringType()) for k in range(len(names))])
+        raw = spark.read.options(sep=sep, header=True, enforceSchema=True, **options).schema(schema).csv(files)
+        columns = {}
+        for k, name in enumerate(names):
+            columns.setdefault(normalise_heading(name).lower(), F.col(f"c{k}").alias(normalise_heading(name)))
+        parts.append(raw.select(*columns.values(), F.col("_metadata.file_path").alias(FILE)))
+    if not parts:
+        return spark.createDataFrame([], f"{FILE} string")
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+
+def _column(df: DataFrame, name: str) -> Column:
+    """A column of the reports, NULL if no file has it."""
+    return F.col(name) if name.lower() in {c.lower() for c in df.columns} else F.lit(None).cast("string")
+
+
+# --------------------------------------------------------------- Google Books
 
 
 def read_google_books_sales(spark: SparkSession, path: str) -> Split:
@@ -97,10 +122,10 @@ def read_google_books_sales(spark: SparkSession, path: str) -> Split:
     dates ``MM/dd/yy``, percent signs stripped, a missing
     ``Line_of_Business`` column read as NULL. Lines dated outside their
     report month are rejected (accepted plus rejected is every line)."""
-    df = _read_utf16_tsv(spark, path)
+    df = read_by_headings(spark, path, "\t", "UTF-16")
     df = df.withColumns({
-        "Transaction_Date": F.try_to_date(F.col("Transaction_Date"), "MM/dd/yy"),
-        "Publisher_Revenue_Perc": strip_percent(F.col("Publisher_Revenue_Perc")),
+        "Transaction_Date": F.try_to_date(_column(df, "Transaction_Date"), "MM/dd/yy"),
+        "Publisher_Revenue_Perc": strip_percent(_column(df, "Publisher_Revenue_Perc")),
         "release_date": month_from_path(F.col(FILE)),
     })
     rows = conform_text(df, schemas.GOOGLE_BOOKS_SALES)
@@ -110,8 +135,9 @@ def read_google_books_sales(spark: SparkSession, path: str) -> Split:
 def read_google_books_traffic(spark: SparkSession, path: str) -> DataFrame:
     """Traffic reports (``GoogleBooksTrafficReport_YYYY_MM``) as the traffic
     table: percent sign stripped from ``Buy_Link_CTR``, counts as BIGINT."""
-    df = _read_utf16_tsv(spark, path).withColumns({
-        "Buy_Link_CTR": strip_percent(F.col("Buy_Link_CTR")),
+    df = read_by_headings(spark, path, "\t", "UTF-16")
+    df = df.withColumns({
+        "Buy_Link_CTR": strip_percent(_column(df, "Buy_Link_CTR")),
         "release_date": month_from_path(F.col(FILE)),
     })
     return conform_text(df, schemas.GOOGLE_BOOKS_TRAFFIC)
@@ -119,55 +145,16 @@ def read_google_books_traffic(spark: SparkSession, path: str) -> DataFrame:
 
 # ---------------------------------------------------------- JSTOR publisher
 
-_PREAMBLE_MARK = "Report_Name"
 
 
-def jstor_publisher_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per JSTOR publisher report file: its path, the table body
-    (heading line first, any preamble removed) and the reporting period the
-    preamble states (NULL for reports without one)."""
-    files = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias(FILE), F.col("value").alias("text")
-    )
-    first_line = F.regexp_extract("text", r"^([^\r\n]*)", 1)
-    has_preamble = first_line.contains(_PREAMBLE_MARK)
-    # The preamble ends at the first blank line.
-    body = F.when(has_preamble, F.regexp_extract("text", r"(?s)^.*?\r?\n[ \t]*\r?\n(.*)$", 1)).otherwise(
-        F.col("text")
-    )
-    period = F.regexp_extract("text", r"(?m)^Reporting_Period\t([^\r\n]*)", 1)
-    tokens = F.split(F.trim(period), r"\s+")
-    return files.select(
-        FILE,
-        body.alias("body"),
-        F.when(has_preamble & (period != ""), F.try_to_date(F.get(tokens, 0))).alias("period_start"),
-        F.when(has_preamble & (period != ""), F.try_to_date(F.element_at(tokens, -1))).alias("period_end"),
-    )
-
-
-def _table_rows(files: DataFrame) -> DataFrame:
-    """Explode each file's body into rows of a heading -> value map. Empty
-    cells and the missing cells of a short line are NULL; cells beyond the
-    headings drop.
-
-    The heading and the line list are computed once per file before the
-    explode: an expression over the file text placed beside the explode
-    would be evaluated again for every line, making the work quadratic in
-    the file size."""
-    lines = F.filter(F.split(F.col("body"), r"\r?\n"), lambda x: F.trim(x) != "")
-    per_file = files.select(
-        FILE, "period_start", "period_end",
-        F.transform(F.split(F.get(lines, 0), "\t"), normalised_heading_col).alias("heading"),
-        F.slice(lines, 2, F.greatest(F.size(lines) - 1, F.lit(0))).alias("lines"),
-    )
-    exploded = per_file.select(FILE, "period_start", "period_end", "heading", F.explode("lines").alias("line"))
-    fields = F.split(F.col("line"), "\t", -1)
-    return exploded.select(
-        FILE, "period_start", "period_end",
-        F.map_from_entries(
-            F.transform("heading", lambda h, i: F.struct(h.alias("k"), F.nullif(F.get(fields, i), F.lit("")).alias("v")))
-        ).alias("m"),
-    )
+def _jstor_lines(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    """Data lines of JSTOR publisher reports, with ``columns`` by their normalised
+    headings, and the period that a preamble states (NULL without one)."""
+    lines = text_lines(spark, path)
+    rows = by_headings(lines, {c: [c] for c in columns}, file_headings(lines, normalised_heading_col))
+    stated = F.get(F.filter("preamble", lambda line: line.startswith("Reporting_Period\t")), 0)
+    days = F.regexp_extract_all(stated, F.lit(r"\d{4}-\d{2}-\d{2}"), F.lit(0))
+    return rows.withColumns({"period_start": F.try_to_date(F.get(days, 0)), "period_end": F.try_to_date(F.get(days, F.size(days) - 1))})
 
 
 def jstor_report_months(spark: SparkSession, path: str) -> DataFrame:
@@ -175,9 +162,9 @@ def jstor_report_months(spark: SparkSession, path: str) -> DataFrame:
     whether that is exactly one calendar month. Reports with a preamble state
     the period; older reports without one are checked on their first and
     last ``Usage Month`` values."""
-    rows = _table_rows(jstor_publisher_files(spark, path))
-    usage = F.try_to_date(rows["m"].getItem("Usage_Month"), "yyyy-MM")
-    per_file = rows.groupBy(FILE).agg(
+    rows = _jstor_lines(spark, path, ["Usage_Month"])
+    usage = F.try_to_date("Usage_Month", "yyyy-MM")
+    per_file = rows.groupBy("file").agg(
         F.first("period_start").alias("period_start"),
         F.first("period_end").alias("period_end"),
         F.min(usage).alias("first_usage"),
@@ -186,7 +173,7 @@ def jstor_report_months(spark: SparkSession, path: str) -> DataFrame:
     start = F.coalesce("period_start", "first_usage")
     end = F.coalesce("period_end", F.last_day("last_usage"))
     return per_file.select(
-        F.col(FILE).alias("file"), start.alias("period_start"), end.alias("period_end"),
+        "file", start.alias("period_start"), end.alias("period_end"),
         F.coalesce(F.last_day(start) == end, F.lit(False)).alias("single_month"),
     )
 
@@ -200,19 +187,13 @@ def read_jstor_publisher_reports(spark: SparkSession, path: str, entity: str = "
     report's ``Reporting_Period_Total`` becomes ``Total_Item_Requests``.
     """
     schema = schemas.JSTOR_COUNTRY if entity == "Country_Name" else schemas.JSTOR_INSTITUTION
-    rows = _table_rows(jstor_publisher_files(spark, path))
-    m = rows["m"]
-    usage_text = m.getItem("Usage_Month")
-    release = F.coalesce(
-        F.col("period_end"), F.last_day(F.try_to_date(usage_text, "yyyy-MM"))
-    )
-    names = [f.name for f in schema.fields if f.name not in ("Usage_Month", "Total_Item_Requests", "release_date")]
+    names = [f.name for f in schema.fields if f.name != "release_date"]
+    rows = _jstor_lines(spark, path, [*names, "Reporting_Period_Total"])
+    release = F.coalesce("period_end", F.last_day(F.try_to_date("Usage_Month", "yyyy-MM")))
     out = rows.select(
-        *[m.getItem(n).alias(n) for n in names],
-        F.coalesce(usage_text, F.date_format(release, "yyyy-MM")).alias("Usage_Month"),
-        F.coalesce(m.getItem("Total_Item_Requests"), m.getItem("Reporting_Period_Total")).alias(
-            "Total_Item_Requests"
-        ),
+        *[n for n in names if n not in ("Usage_Month", "Total_Item_Requests")],
+        F.coalesce("Usage_Month", F.date_format(release, "yyyy-MM")).alias("Usage_Month"),
+        F.coalesce("Total_Item_Requests", "Reporting_Period_Total").alias("Total_Item_Requests"),
         release.alias("release_date"),
     )
     return conform_text(out, schema)
@@ -220,7 +201,7 @@ def read_jstor_publisher_reports(spark: SparkSession, path: str, entity: str = "
 
 # --------------------------------------------------------- JSTOR collection
 
-_COLLECTION_MONTH = "Month, Year of monthdt"
+_COLLECTION_MONTH = "Month_Year_of_monthdt"
 
 
 def read_jstor_collection(spark: SparkSession, path: str, entity: str = "Country_Name") -> Split:
@@ -229,15 +210,11 @@ def read_jstor_collection(spark: SparkSession, path: str, entity: str = "Country
     ``entity_name`` is ignored and ``eISBN`` repeats ``ISBN``. A file must
     report exactly one month (``MMMM yyyy``): rows of files reporting
     several months are rejected."""
-    raw = spark.read.option("header", True).option("multiLine", True).csv(path)
-    cols = {c.replace("\ufeff", "").strip(): c for c in raw.columns}
-    df = raw.select(
-        *[F.col(f"`{src}`").alias(name) for name, src in cols.items()],
-        F.col("_metadata.file_path").alias(FILE),
-    )
+    df = read_by_headings(spark, path)
+    df = df.withColumns({c: _column(df, c) for c in ("publisher", "item_doi", "entity_name", "book_title", "authors", "eisbn", "total_item_requests", _COLLECTION_MONTH)})
     months = df.groupBy(FILE).agg(
-        F.count_distinct(F.col(f"`{_COLLECTION_MONTH}`")).alias("n_months"),
-        F.max(F.col(f"`{_COLLECTION_MONTH}`")).alias("month_text"),
+        F.count_distinct(_COLLECTION_MONTH).alias("n_months"),
+        F.max(_COLLECTION_MONTH).alias("month_text"),
     )
     # One row per file: the month table is as small as the file list.
     joined = df.join(months, FILE)
@@ -455,11 +432,7 @@ def read_muse_reports(spark: SparkSession, path: str) -> DataFrame:
     or an ``isbns`` column may be present; missing columns are NULL.
     Reshaping into the country and institution tables is done by
     :mod:`shelfwise.sources.muse`."""
-    raw = spark.read.option("header", True).option("multiLine", True).csv(path)
-    df = raw.select(
-        *[F.col(f"`{c}`").alias(c.strip().lower()) for c in raw.columns],
-        month_from_path(F.col("_metadata.file_path")).alias("file_month"),
-    )
+    df = read_by_headings(spark, path).withColumn("file_month", month_from_path(F.col(FILE)))
     return conform_text(df, schemas.MUSE_REPORT)
 
 

@@ -9,12 +9,13 @@ partition pruning for free.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfwise.context import materialize
-
 USAGE_TABLES = ("google_books_sales", "jstor_country", "irus_oapen", "muse_report")
 
 # Column carrying the month each usage table is partitioned by.
@@ -54,7 +55,7 @@ def required_ok(columns: list[str]):
 
 
 def write_month_partitions(
-    df: DataFrame, path: str, partition_col: str = "release_date", fmt: str = "parquet"
+    df: DataFrame, path: str, partition_col: str | Sequence[str] = "release_date", fmt: str = "parquet"
 ) -> None:
     """Write ``df`` partitioned by month, replacing only the months present in
     ``df`` (dynamic partition overwrite). Re-running a load is idempotent.
@@ -62,13 +63,14 @@ def write_month_partitions(
     Rows are rebalanced by month first: adaptive execution packs small months
     into few tasks and splits a month holding terabytes across many (the
     rebalance hint never funnels a whole month into one task), so each month
-    gets a few well-sized files.
+    gets a few well-sized files. Several partition columns nest in their order.
     """
+    by = [partition_col] if isinstance(partition_col, str) else list(partition_col)
     (
-        df.hint("rebalance", partition_col)
+        df.hint("rebalance", *by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
+        .partitionBy(*by)
         .format(fmt)
         .save(path)
     )
@@ -86,16 +88,32 @@ def replace_table(df: DataFrame, path: str, partition_col: str = "release_date")
     )
 
 
-def replace_months(df: DataFrame, months: DataFrame, path: str, partition_col: str = "release_date") -> None:
-    """Write ``df`` in place of all ``months`` of a table, those without rows in
-    ``df`` included. Only if the table holds such a month is it written anew."""
-    write_month_partitions(df, path, partition_col)
-    table = df.sparkSession.read.schema(df.schema).parquet(path)
-    gone = months.select(partition_col).distinct().exceptAll(df.select(partition_col).distinct())
-    gone = gone.select(F.col(partition_col).alias("_gone"))
-    stale = F.col(partition_col).eqNullSafe(F.col("_gone"))
-    if not table.join(gone, stale, "left_semi").isEmpty():
-        replace_table(materialize(table.join(gone, stale, "left_anti"), "months"), path, partition_col)
+def replace_months(
+    df: DataFrame, months: DataFrame, path: str, partition_col: str | Sequence[str] = "release_date", owner: str | None = None
+) -> None:
+    """Write ``df`` in place of all that a table has of ``months``, whether ``df`` has
+    rows of them or not. No file of another month is touched.
+
+    Where several columns partition the table, ``owner`` is the one (the first,
+    unless given) whose values in ``months`` are replaced with all partitions they have."""
+    by = [partition_col] if isinstance(partition_col, str) else list(partition_col)
+    own, whole = F.to_json(F.struct(owner or by[0])), F.to_json(F.struct(*by))
+    write_month_partitions(df, path, by)
+    covered = months.select(own.alias("owner"), F.lit(None).cast("string").alias("partition"))
+    written = df.select(own.alias("owner"), whole.alias("partition"))
+    seen = covered.unionByName(written).distinct().collect()  # a row or two for each month
+    kept = {r["partition"] for r in seen if r["partition"]}
+    empty_partitions(df.sparkSession, path, df.schema, by, own.isin({r["owner"] for r in seen}) & ~whole.isin(kept))
+
+
+def empty_partitions(spark: SparkSession, path: str, schema: StructType, by: Sequence[str], stale: Column) -> None:
+    """Overwrite the partitions of a table that meet ``stale``, a condition on
+    its partition columns, with no rows."""
+    folder = F.regexp_replace(F.col("_metadata.file_path"), "/[^/]+$", "")
+    found = spark.read.schema(schema).parquet(path).where(stale).select(folder.alias("folder")).distinct().collect()
+    columns = StructType([f for f in schema.fields if f.name not in by])
+    for row in found:
+        spark.createDataFrame([], columns).write.mode("overwrite").parquet(unquote(row["folder"]))
 
 
 def read_month_partitions(

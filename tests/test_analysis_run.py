@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -50,7 +49,8 @@ def test_unknown_partner_is_refused(spark, tiny_dir):
 
 def test_months_that_lost_their_usage_leave_the_book_metrics(spark, tiny_dir, scratch_dir):
     folder = os.path.join(scratch_dir, "tables")
-    shutil.copytree(tiny_dir, folder)
+    for name in os.listdir(tiny_dir):
+        spark.read.parquet(f"{tiny_dir}/{name}").write.parquet(f"{folder}/{name}")
     assert book_metrics(spark, folder).where("release_date > '2022-01-31'").count() > 0
     for name, month in (("jstor_country", "release_date"), ("irus_oapen", "release_date"),
                         ("muse_report", "file_month"), ("google_books_sales", "release_date")):
