@@ -15,12 +15,14 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.context import materialize
 from shelfwise.llm import flat_text
 
 WINDOW = 10
@@ -161,44 +163,52 @@ def longest(text, item, item_word, doc_word, length) -> list[np.ndarray]:
 
 
 def _matcher(tests: Suffixes, window: int):
+    """Rows of keys and a text, the last column, to rows of keys, words and matches."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         struct = pa.struct([("item_id", pa.int64()), ("item_word", pa.int32()), ("doc_word", pa.int32()), ("n_words", pa.int32())])
         for batch in batches:
-            for part in flat_text.slices(batch.column(1)):
+            *keys, texts = batch.columns
+            for part in flat_text.slices(texts):
                 n_words, (text, *columns) = search(part, tests, window)
                 bounds = np.searchsorted(text, np.arange(len(n_words) + 1))
                 matches = pa.StructArray.from_arrays([pa.array(c).cast(f.type) for c, f in zip(columns, struct, strict=True)], fields=list(struct))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(part.first, part.last - part.first), pa.array(n_words), pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), matches)],
-                    ["doc_id", "n_words", "matches"],
+                    [*[k.slice(part.first, part.last - part.first) for k in keys], pa.array(n_words), pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), matches)],
+                    [*batch.schema.names[:-1], "n_words", "matches"],
                 )
 
     return run
 
 
+def _blocks(benchmark: DataFrame, window: int, block_bytes: int) -> Iterator[tuple[Suffixes, bool]]:
+    """Suffixes of the benchmark, ``block_bytes`` of text at a time, and whether more blocks belong to it."""
+    items = benchmark.select(F.col("item_id").cast("bigint"), F.col("text").cast("string")).where("item_id IS NOT NULL AND text IS NOT NULL")
+    total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = -(-total // block_bytes) or 1
+    for block in range(blocks):
+        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
+        yield benchmark_suffixes(rows.toArrow(), window), blocks > 1
+
+
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Per document: ``doc_id``, ``n_words`` and ``matches``, its longest
     verbatim matches with benchmark items.
 
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and
     ``text``. A null or empty text has no words and no matches; so has an item
-    without words or id. Repeated rows are matched each for itself. Other columns are ignored.
+    without words or id. Rows that repeat an id, or have none, are matched each for itself. Other columns are
+    ignored. A benchmark of several blocks is searched block by block, with the same result.
     """
-    texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-    items = benchmark.select(F.col("item_id").cast("bigint"), F.col("text").cast("string")).where("item_id IS NOT NULL AND text IS NOT NULL")
-    total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = -(-total // block_bytes) or 1
-    found = []
-    for block in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        tests = benchmark_suffixes(rows.toArrow(), window)
-        found.append(texts.mapInArrow(_matcher(tests, window), f"doc_id bigint, n_words bigint, matches {MATCHES}"))
-    if blocks == 1:
-        return found[0]
-    together = found[0]
-    for more in found[1:]:
-        together = together.unionByName(more)
-    return together.groupBy("doc_id").agg(F.max("n_words").alias("n_words"), F.flatten(F.collect_list("matches")).alias("matches"))
+    texts, found = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")), []
+    for tests, several in _blocks(benchmark, window, block_bytes):
+        if not several:
+            return texts.mapInArrow(_matcher(tests, window), f"doc_id bigint, n_words bigint, matches {MATCHES}")
+        if not found:  # each row gets a key of its own, written once
+            texts = materialize(texts.select(F.monotonically_increasing_id().alias("row"), "*"), "keyed-texts")
+        found.append(materialize(texts.mapInArrow(_matcher(tests, window), f"row bigint, doc_id bigint, n_words bigint, matches {MATCHES}"), "benchmark-matches"))
+    together = reduce(DataFrame.unionByName, found).groupBy("row")
+    return together.agg(F.first("doc_id").alias("doc_id"), F.first("n_words").alias("n_words"), F.flatten(F.collect_list("matches")).alias("matches")).drop("row")
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -215,8 +225,23 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
     )
 
 
-def remove_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
-    """The documents that repeat no benchmark passage, with all their columns.
-    A document without id stays, as no match can name it."""
-    hit = contamination(docs, benchmark, window).where("contaminated").select("doc_id").distinct()
-    return docs.join(hit, "doc_id", "left_anti")
+def remove_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """The rows of ``docs`` that repeat no benchmark passage, with all their
+    columns. Each row is judged by its own text, whatever its id."""
+    place = docs.columns.index("text")
+
+    def clean(tests: Suffixes):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                stays = np.ones(batch.num_rows, bool)
+                for part in flat_text.slices(batch.column(place)):
+                    stays[part.first + search(part, tests, window)[1][0]] = False
+                yield batch.filter(pa.array(stays))
+
+        return run
+
+    for tests, several in _blocks(benchmark, window, block_bytes):
+        docs = docs.mapInArrow(clean(tests), docs.schema)
+        if several:
+            docs = materialize(docs, "decontaminated")
+    return docs

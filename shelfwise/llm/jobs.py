@@ -38,9 +38,9 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its size in words, its source's size and target in the mix,
-    and how many of its words the mix takes."""
+    how many of its words the mix takes, and the output shards that draw it."""
     plan = source_mix.plan_mix(_table(spark, folder, "documents"))
-    return plan.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+    return plan.select("doc_id", "size", "source_size", "target", (F.col("size") * F.size("shards")).alias("taken"), "shards")
 
 
 def section_token_counts(spark: SparkSession, folder: str) -> DataFrame:

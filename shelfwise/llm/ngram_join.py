@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.context import materialize
 from shelfwise.llm import flat_text
+from shelfwise.llm.documents import one_of_repeated
 from shelfwise.llm.key_passes import Answers, KeyPasses, chunk_texts, text_chunks
 from shelfwise.operators.components import connected_components
 
@@ -284,6 +285,10 @@ def _across_parts(own: DataFrame, links: DataFrame, percent: int) -> DataFrame:
 
 def keep_one_of_each(docs: DataFrame, **options) -> DataFrame:
     """One document of each group of similar ones, the one with the least id,
-    with all its columns. Documents without words or id all stay."""
-    own = similar_documents(docs, **options).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(own, "doc_id", "left_anti")
+    with all its columns. Documents without words or id all stay.
+
+    Of rows that repeat an id and text one stays. Rows that share only the id
+    stay or go together, and go only if each is like a document with a smaller id."""
+    once = one_of_repeated(docs, "text")
+    found = similar_documents(once, **options).groupBy("doc_id").agg(F.bool_and(F.col("doc_id") != F.col("component_id")).alias("like_another"))
+    return once.join(found.where("like_another").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)

@@ -10,14 +10,17 @@ taken for boilerplate: a document is known by a hash of its whole text.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.context import materialize
 from shelfwise.llm import flat_text
+from shelfwise.llm.documents import unused_name
 
 #: A document with fewer words is rejected.
 MIN_WORDS = 10
@@ -87,35 +90,24 @@ def figures(part: flat_text.Slice) -> list[pa.Array]:
 
 
 def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = ["doc_id", "host", "text_hash", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "lines"]
+    names = ["row", "doc_id", "host", "text_hash", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "lines"]
+    row = TaskContext.get().partitionId() << 40
     for batch in batches:
         for part in flat_text.slices(batch.column(3)):
             keys = [batch.column(k).slice(part.first, part.last - part.first) for k in range(3)]
-            yield pa.RecordBatch.from_arrays([*keys, *figures(part)], names)
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(row, row + len(keys[0]))), *keys, *figures(part)], names)
+            row += len(keys[0])
 
 
 def failed_base(n_words: Column, n_repeat_words: Column) -> Column:
     return (n_words < MIN_WORDS) | (100 * n_repeat_words > MAX_REPEAT_PERCENT * n_words)
 
 
-def quality_figures(
-    docs: DataFrame,
-    host: str = "source",
-    max_line_documents: int = MAX_LINE_DOCUMENTS,
-    min_words_left: float = MIN_WORDS_LEFT,
-) -> DataFrame:
-    """Per document: its figures, ``base_failed``, ``kept``, and the lines above
-    the host's limit, as hashes (``boilerplate_lines``, null for none) and their words in all.
-
-    ``docs`` has ``doc_id``, ``text`` and the column named by ``host``; other
-    columns are ignored. A null text is an empty one, and has no words, so it
-    fails. Documents without a host form one host. Repeated rows are judged each
-    for itself and count once for their lines. The texts are read once and never shuffled:
-    only line hashes are.
-    """
+def _judged(docs: DataFrame, host: str, max_line_documents: int, min_words_left: float) -> DataFrame:
+    """As ``quality_figures``, with each row's ``host`` and ``text_hash``."""
     text = F.col("text").cast("string")
     texts = docs.select(F.col("doc_id").cast("bigint"), F.col(host).cast("string").alias("host"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
-    measured = materialize(texts.mapInArrow(_measure, f"doc_id bigint, host string, text_hash bigint, {FIGURES}"), "quality-figures")
+    measured = materialize(texts.mapInArrow(_measure, f"row bigint, doc_id bigint, host string, text_hash bigint, {FIGURES}"), "quality-figures")
     lines = measured.select("host", "text_hash", F.explode(F.array_distinct("lines.line")).alias("line"))
     frequent = (
         lines.distinct()
@@ -124,16 +116,16 @@ def quality_figures(
         .where(F.col("count") > max_line_documents)
         .select("host", "line", F.lit(True).alias("frequent"))
     )
-    own = measured.select("doc_id", "host", F.explode("lines").alias("own")).select("doc_id", "host", "own.*")
+    own = measured.select("row", "host", F.explode("lines").alias("own")).select("row", "host", "own.*")
     removed = (
         own.join(frequent, (own.host.eqNullSafe(frequent.host)) & (own.line == frequent.line), "left_semi")
-        .groupBy("doc_id")
+        .groupBy("row")
         .agg(F.sum("n_words").alias("n_boilerplate_words"), F.collect_set("line").alias("boilerplate_lines"))
     )
     failed = failed_base(F.col("n_words"), F.col("n_repeat_words"))
     boilerplate = F.coalesce("n_boilerplate_words", F.lit(0))
-    return measured.drop("lines", "text_hash", "host").join(removed, "doc_id", "left").select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+    return measured.drop("lines").join(removed, "row", "left").select(
+        "doc_id", "host", "text_hash", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         failed.alias("base_failed"),
         (~failed & (F.col("n_words") - boilerplate >= min_words_left * F.col("n_words"))).alias("kept"),
         boilerplate.alias("n_boilerplate_words"),
@@ -141,6 +133,24 @@ def quality_figures(
     )
 
 
+def quality_figures(
+    docs: DataFrame,
+    host: str = "source",
+    max_line_documents: int = MAX_LINE_DOCUMENTS,
+    min_words_left: float = MIN_WORDS_LEFT,
+) -> DataFrame:
+    """Per document: its figures, ``base_failed``, ``kept``, and the lines above
+    the host's limit, as hashes (``boilerplate_lines``, null for none) and their words in all.
+
+    ``docs`` has ``doc_id``, ``text`` and the column named by ``host``; other
+    columns are ignored. A null text is an empty one, and has no words, so it
+    fails. Documents without a host form one host. Repeated rows are judged each
+    for itself and count once for their lines. The texts are read once and never shuffled:
+    only line hashes are.
+    """
+    return _judged(docs, host, max_line_documents, min_words_left).drop("host", "text_hash")
+
+
 def without_lines(text: str, hashes: list[int]) -> str:
     """A text without the lines that have the given hashes."""
     (part,) = flat_text.slices(pa.array([text]))
@@ -150,20 +160,25 @@ def without_lines(text: str, hashes: list[int]) -> str:
     return "\n".join(line for line, out in zip(text.split("\n"), gone, strict=True) if not out)
 
 
-def keep_good(docs: DataFrame, **limits) -> DataFrame:
+def keep_good(docs: DataFrame, host: str = "source", max_line_documents: int = MAX_LINE_DOCUMENTS, min_words_left: float = MIN_WORDS_LEFT) -> DataFrame:
     """The documents that pass every rule, with all their columns, and without
-    the lines above their host's limit. A document without id can't be judged and goes."""
+    the lines above their host's limit. Rows that repeat an id, or have none, are judged each for itself."""
 
     names = docs.columns
+    place = names.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lines = batch.column(batch.num_columns - 1)
-            columns = dict(zip(names, batch.columns, strict=False))
+            *columns, lines = batch.columns
             if lines.null_count < len(lines):
-                texts = zip(columns["text"].to_pylist(), lines.to_pylist(), strict=True)
-                columns["text"] = pa.array([without_lines(t, own) if own else t for t, own in texts], columns["text"].type)
-            yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
-
-    good = quality_figures(docs, **limits).where("kept").select("doc_id", F.col("boilerplate_lines").alias("_lines")).dropDuplicates(["doc_id"])
-    return docs.join(good, "doc_id").select(*names, "_lines").mapInArrow(run, docs.schema)
+                texts = zip(columns[place].to_pylist(), lines.to_pylist(), strict=True)
+                columns[place] = pa.array([without_lines(t, own) if own else t for t, own in texts], columns[place].type)
+            yield pa.RecordBatch.from_arrays(columns, names)
+
+    # Rows with the same id, host and text get the same verdict.
+    keys = ["doc_id", "host", "text_hash"]
+    good = _judged(docs, host, max_line_documents, min_words_left).where("kept").select(*keys, "boilerplate_lines").dropDuplicates(keys).alias("good")
+    own = {"doc_id": F.col("docs.doc_id").cast("bigint"), "host": F.col(f"docs.`{host}`").cast("string"), "text_hash": F.xxhash64(F.col("docs.text").cast("string"))}
+    same = [F.col(f"good.{key}").eqNullSafe(value) for key, value in own.items()]
+    lines = F.col("good.boilerplate_lines").alias(unused_name(docs, "boilerplate_lines"))
+    return docs.alias("docs").join(good, reduce(Column.__and__, same)).select(*[F.col(f"docs.`{c}`") for c in names], lines).mapInArrow(run, docs.schema)

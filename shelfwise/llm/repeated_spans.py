@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.context import materialize
 from shelfwise.llm import flat_text
+from shelfwise.llm.documents import unused_name
 from shelfwise.llm.key_passes import Answers, KeyPasses, chunk_texts, text_chunks
 
 LENGTH = 200
@@ -167,11 +168,13 @@ def remove_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     make a character, because a span ended within it, become a replacement mark."""
 
     names = docs.columns
+    place = names.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            *columns, spans = batch.columns
             texts = []
-            for text, own in zip(batch.column("text").to_pylist(), batch.column("_spans").to_pylist(), strict=True):
+            for text, own in zip(columns[place].to_pylist(), spans.to_pylist(), strict=True):
                 if own:
                     data, kept, at = text.encode(), [], 0
                     for span in own:
@@ -179,8 +182,9 @@ def remove_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
                         at = span["start"] + span["length"]
                     text = b"".join([*kept, data[at:]]).decode(errors="replace")
                 texts.append(text)
-            columns = [pa.array(texts, pa.string()) if name == "text" else batch.column(name) for name in names]
+            columns[place] = pa.array(texts, pa.string())
             yield pa.RecordBatch.from_arrays(columns, names)
 
-    own = spans.where(F.size("spans") > 0).select("doc_id", F.col("spans").alias("_spans")).dropDuplicates(["doc_id"])
-    return docs.join(own, "doc_id", "left").select(*names, "_spans").mapInArrow(run, docs.schema)
+    added = unused_name(docs, "spans")
+    own = spans.where(F.size("spans") > 0).select("doc_id", F.col("spans").alias(added)).dropDuplicates(["doc_id"])
+    return docs.join(own, "doc_id", "left").select(*names, added).mapInArrow(run, docs.schema)

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.context import materialize
+from shelfwise.llm.documents import one_of_repeated, unused_name
 
 WORD = r"[^\x20\x09-\x0D]+"
 #: Weights of the sources in the order of their names, again and again.
@@ -116,8 +117,8 @@ def _last_round(blocks: pd.DataFrame) -> pd.DataFrame:
 
 
 def plan_mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, seed: int = SEED) -> DataFrame:
-    """Per document: ``size`` in words, its source's ``source_size`` and
-    ``target``, ``copies`` that the mix takes, and ``shards``, one for each copy.
+    """Per document: ``source``, ``text_hash``, ``size`` in words, its source's ``source_size`` and
+    ``target``, and the ``shards`` that draw it, again and again if the mix repeats it: ``copies`` in all.
 
     ``docs`` has ``doc_id``, ``source`` and ``text``. A null text has no words;
     documents without a source form one, the last. A source without words has target 0.
@@ -126,7 +127,7 @@ def plan_mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, seed: int =
     """
     spark = docs.sparkSession
     sized = materialize(
-        docs.select(F.col("doc_id").cast("bigint"), F.col("source").cast("string"), F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint").alias("size")),
+        docs.select(F.col("doc_id").cast("bigint"), F.col("source").cast("string"), F.xxhash64(F.col("text").cast("string")).alias("text_hash"), F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint").alias("size")),
         "mix-sizes",
     )
     totals = sized.groupBy("source").agg(F.sum("size").alias("size")).orderBy(F.col("source").asc_nulls_last()).collect()
@@ -138,7 +139,7 @@ def plan_mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, seed: int =
     dealt = (
         sized.alias("d")
         .join(sources.alias("s"), F.col("d.source").eqNullSafe(F.col("s.source")))
-        .select("doc_id", "size", "number", "source_size", "target", "rounds", F.xxhash64(F.lit(seed), "doc_id", "size").alias("place"), "n_blocks")
+        .select("doc_id", "d.source", "text_hash", "size", "number", "source_size", "target", "rounds", F.xxhash64(F.lit(seed), "doc_id", "size").alias("place"), "n_blocks")
         .withColumn("block", F.when(F.col("size") > LONG_SHARE * BLOCK_WORDS, -1 - F.pmod("place", F.lit(1 << 62))).otherwise(F.pmod(F.xxhash64("place"), "n_blocks")))
         .drop("n_blocks")
     )
@@ -164,24 +165,29 @@ def plan_mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, seed: int =
 
     drawn = blocks.mapInPandas(to_shards, "number int, block bigint, rounds int, whole int, budget double, shards array<int>")
     ready = dealt.drop("rounds").join(drawn, ["number", "block"]).withColumn("copies", (F.col("rounds") + F.col("whole")).cast("bigint"))
-    names = ["doc_id", "number", "size", "source_size", "target", "copies", "shards", "place", "budget"]
+    names = ["doc_id", "source", "text_hash", "number", "size", "source_size", "target", "copies", "shards", "place", "budget"]
     ready = ready.select(*names)
     partly = ready.where("budget IS NOT NULL")  # one block of a source at most
     filled = partly.groupBy("number").applyInPandas(_fill, partly.schema)
-    return ready.where("budget IS NULL").unionByName(filled).select("doc_id", "size", "source_size", "target", "copies", F.slice("shards", F.lit(1), F.col("copies").cast("int")).alias("shards"))
+    return ready.where("budget IS NULL").unionByName(filled).select("doc_id", "source", "text_hash", "size", "source_size", "target", F.slice("shards", F.lit(1), F.col("copies").cast("int")).alias("shards")).withColumn("copies", F.size("shards"))
 
 
 def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, seed: int = SEED) -> DataFrame:
-    """The mixed documents, all their columns, each as often as the mix takes
-    it. Rows of one shard lie together, in shuffled order. Documents without
-    words or id are left out."""
-    columns = [F.col(f"d.`{name}`") for name in docs.columns]
-    taken = plan_mix(docs, weights, seed).where("copies > 0 AND size > 0").select("doc_id", F.explode("shards").alias("shard")).alias("t")
+    """The mixed documents, all their columns, each as often as shards draw
+    it; a repeated row as often as all its repeats together. Rows of one shard lie together, in
+    shuffled order. Documents without words or id are left out."""
+    keys = ["doc_id", "source", "text_hash"]
+    taken = plan_mix(docs, weights, seed).where("size > 0").select(*keys, F.explode("shards").alias("shard")).alias("taken")
+    own = {"doc_id": F.col("docs.doc_id").cast("bigint"), "source": F.col("docs.source").cast("string"), "text_hash": F.xxhash64(F.col("docs.text").cast("string"))}
+    same = F.col("taken.doc_id") == own["doc_id"]
+    for key in keys[1:]:
+        same &= F.col(f"taken.{key}").eqNullSafe(own[key])
+    place = unused_name(docs, "mix_place")
     return (
-        docs.alias("d")
-        .join(taken, F.col("d.doc_id") == F.col("t.doc_id"))
-        .select(*columns, F.struct("t.shard", F.xxhash64(F.lit(seed), "t.shard", "t.doc_id").alias("place")).alias("_mix_place"))
-        .repartitionByRange("_mix_place")
-        .sortWithinPartitions("_mix_place")
+        one_of_repeated(docs, "source", "text").alias("docs")
+        .join(taken, same)
+        .select(*[F.col(f"docs.`{name}`") for name in docs.columns], F.struct("taken.shard", F.xxhash64(F.lit(seed), "taken.shard", "taken.doc_id").alias("place")).alias(place))
+        .repartitionByRange(place)
+        .sortWithinPartitions(place)
         .select(*docs.columns)
     )

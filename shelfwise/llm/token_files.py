@@ -148,9 +148,9 @@ def _write_file(uri: str, texts: list[tuple[int | None, np.ndarray]], size: int)
     return places
 
 
-def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int = END_ID) -> DataFrame:
-    """Write all documents' token ids below ``folder``, in ascending order of
-    ``doc_id`` (unknown ids first), each followed by ``end_id``. Returns one row per file:
+def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int = END_ID, by_id: bool = True) -> DataFrame:
+    """Write all documents' token ids below ``folder``, each followed by ``end_id``, in ascending order of
+    ``doc_id`` (unknown ids first) or, with ``by_id`` off, as the rows of ``docs`` lie. Returns one row per file:
     ``file``, ``part`` (its order), ``n_ids``, and its ``blocks``.
 
     A null text is an empty one: only the end id. Repeated rows are written each.
@@ -177,7 +177,9 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
         if texts:
             yield flush()
 
-    ordered = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    ordered = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
+    if by_id:
+        ordered = ordered.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     return materialize(ordered.mapInArrow(run, f"file string, part bigint, n_ids bigint, blocks {PLACES}"), "token-files")
 
 
@@ -185,8 +187,9 @@ def read_token_files(files: DataFrame) -> DataFrame:
     """Decode the files that ``write_token_files`` returned, block by block and
     in parallel: ``doc_id``, ``start`` (ids of all documents before it),
     ``n_tokens``, ``ids_crc32`` and ``ids`` (little-endian, 32 bits each)."""
-    start = F.coalesce(F.sum("n_ids").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))  # one row per file
-    blocks = files.withColumn("file_start", start).select("file", "file_start", F.explode("blocks").alias("block"))
+    before = F.sum("n_ids").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
+    starts = files.select("part", "n_ids").select("part", F.coalesce(before, F.lit(0)).alias("file_start"))  # two numbers per file
+    blocks = files.join(starts, "part").select("file", "file_start", F.explode("blocks").alias("block"))
     blocks = blocks.select("file", F.col("block.offset"), F.col("block.length"), (F.col("file_start") + F.col("block.before")).alias("start"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -211,7 +214,7 @@ def read_token_files(files: DataFrame) -> DataFrame:
     return spread(blocks, "file", "offset").mapInArrow(run, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint, ids binary")
 
 
-def token_files(docs: DataFrame, tokenizer: str, end_id: int = END_ID) -> DataFrame:
+def token_files(docs: DataFrame, tokenizer: str, end_id: int = END_ID, by_id: bool = True) -> DataFrame:
     """Write the documents' token files into a new folder of the session's
     checkpoint directory and read them back."""
-    return read_token_files(write_token_files(docs, run_folder(docs.sparkSession, "token-files"), tokenizer, end_id))
+    return read_token_files(write_token_files(docs, run_folder(docs.sparkSession, "token-files"), tokenizer, end_id, by_id))
