@@ -38,8 +38,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Write token files; per document, its place, length and checksum as read back."""
-    return token_files.token_files(docs, tokenizer_file()).drop("ids")
+    """Write token files in the order of the mix; per document, its place, length and checksum as read back."""
+    return token_files.token_files(docs, tokenizer_file(), by_id=False).drop("ids")
 
 
 STAGES = [
