@@ -24,14 +24,14 @@ def _regex_literal(sep: str) -> str:
     return "".join("\\" + ch if ch in ".^$*+?()[]{}|\\" else ch for ch in sep)
 
 
-def keyword_text(subjects: Column | str) -> Column:
-    """All Keywords heading texts of a Subjects list joined with ';', with ','
+def keyword_text(subjects: Column | str, sep: str = ";") -> Column:
+    """All Keywords heading texts of a Subjects list joined with ``sep``, with ','
     and ':' read as ';'. NULL when the list has no Keywords entry."""
     kw = F.filter(_col(subjects), lambda s: s["SubjectSchemeIdentifier"] == "Keywords")
     headings = F.flatten(
         F.transform(kw, lambda s: F.coalesce(s["SubjectHeadingText"], F.array().cast("array<string>")))
     )
-    joined = F.translate(F.array_join(headings, ";"), ",:", ";;")
+    joined = F.translate(F.array_join(headings, sep), ",:", ";;")
     return F.when(F.size(kw) > 0, joined)
 
 

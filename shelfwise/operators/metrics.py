@@ -272,8 +272,9 @@ def google_analytics_month(ga: DataFrame, views_column: str = "page_views") -> D
     """Per (ISBN, month): downloads by format and whole/part, views, and
     per-country lists of downloads for each format and part.
 
-    Only ``publication_type = 'book'`` rows count. Views are the rows whose
-    whole/part is '(citation)'. ``views_column`` chooses page or unique views.
+    Only ``publication_type = 'book'`` rows count. Downloads are views of a whole
+    or partial PDF, HTML, EPUB or MOBI; views are the rows whose whole/part is
+    '(citation)'; other kinds of page count as neither. ``views_column`` chooses page or unique views.
     """
     base = ga.where((F.col("publication_type") == "book") & F.col("publication_id").isNotNull()).select(
         F.col("publication_id").alias("isbn13"), "release_date",
@@ -287,7 +288,7 @@ def google_analytics_month(ga: DataFrame, views_column: str = "page_views") -> D
     )
     aggs = [
         F.sum(F.when(F.col("part") == "(citation)", F.col("value"))).alias("views_total"),
-        F.sum(F.when(F.col("part") != "(citation)", F.col("value"))).alias("downloads_total"),
+        F.sum(F.when(F.col("format").isin(*GA_FORMATS) & F.col("part").isin(*GA_PARTS), F.col("value"))).alias("downloads_total"),
     ]
     for fmt in GA_FORMATS:
         for part in GA_PARTS:

@@ -1,8 +1,8 @@
 """Catalogue (flattened ONIX) conditioning and conforming.
 
-Conditioning edits each product record in place with higher-order functions
-(no shuffle, no per-row Python): related-product normalisation and
-de-duplication, contributor display names, keyword collapsing. Raising
+Contributor names and keywords are edited in place with higher-order functions
+(no shuffle, no per-row Python). Related products are exploded and grouped by
+identifier value, so that the work grows in line with their number. Raising
 related editions to products of their own needs one anti-join against the
 catalogue's ISBNs and one aggregation per raised ISBN. Conforming derives the
 flat fields the book table needs (title, year, subjects, keywords).
@@ -10,11 +10,12 @@ flat fields the book table needs (title, year, subjects, keywords).
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.context import materialize
 from shelfwise.functions.text import custom_split, keyword_text, subject_codes, top_level
 
 SCHEMES = {
@@ -38,39 +39,61 @@ def _arr(c: str) -> Column:
 # ---------------------------------------------------------- related products
 
 
-def related_identifier_entries(related: Column) -> Column:
-    """Flatten a RelatedProducts list into (pos, codes, id_type, id_value)
-    entries, one per non-NULL identifier."""
-    per_entry = F.transform(
-        F.coalesce(related, F.array()),
-        lambda rp, i: F.filter(
-            F.array(*[
-                F.struct(i.alias("pos"), rp["ProductRelationCodes"].alias("codes"),
-                         F.lit(t).alias("id_type"), rp[t].alias("id_value"))
-                for t in ("ISBN13", "GTIN_13", "DOI", "PID_Proprietary")
-            ]),
-            lambda x: x["id_value"].isNotNull(),
-        ),
+RELATED_ID_TYPES = ("ISBN13", "GTIN_13", "DOI", "PID_Proprietary")
+
+
+def related_values(rows: DataFrame, *keys: str) -> DataFrame:
+    """Per record (``keys``) and distinct identifier value of its RelatedProducts:
+    ``value``, its first ``position`` (entry, then identifier), in ``types`` whether it has
+    each id type, and ``codes``: the relation codes of each entry naming it, in order."""
+    entries = rows.select(*keys, F.posexplode("RelatedProducts").alias("entry", "rp"))
+    ids = F.array(*[F.struct(F.lit(k).alias("place"), F.lit(t).alias("id_type"), F.col(f"rp.{t}").alias("value")) for k, t in enumerate(RELATED_ID_TYPES)])
+    named = entries.select(*keys, "entry", F.col("rp.ProductRelationCodes").alias("codes"), F.explode(ids).alias("id")).where("id.value IS NOT NULL")
+    return named.groupBy(*keys, F.col("id.value").alias("value")).agg(
+        F.min(F.struct("entry", "id.place")).alias("position"),
+        F.struct(*[F.bool_or(F.col("id.id_type") == t).alias(t) for t in RELATED_ID_TYPES]).alias("types"),
+        F.transform(F.array_sort(F.collect_set(F.struct("entry", "codes"))), lambda e: e["codes"]).alias("codes"),
     )
-    return F.flatten(per_entry)
+
+
+def _all_codes(codes: Column) -> Column:
+    return F.array_distinct(F.flatten(F.filter(codes, lambda c: c.isNotNull())))
 
 
 def normalise_related(onix: DataFrame) -> DataFrame:
     """One related-product entry per distinct identifier value of each record;
-    id types sharing the value are kept together, with the codes and list
-    position of the value's first entry."""
-    ids = related_identifier_entries(F.col("RelatedProducts"))
-    values = F.array_distinct(F.transform(ids, lambda x: x["id_value"]))
-    grouped = F.transform(
-        values,
-        lambda v: F.struct(
-            v.alias("IDValue"),
-            F.array_distinct(F.transform(F.filter(ids, lambda x: x["id_value"] == v), lambda x: x["id_type"])).alias("id_types"),
-            F.get(F.filter(ids, lambda x: x["id_value"] == v), 0)["codes"].alias("ProductRelationCodes"),
-            F.get(F.filter(ids, lambda x: x["id_value"] == v), 0)["pos"].alias("position"),
-        ),
+    id types sharing the value are kept together, with all relation codes of the
+    entries that name it and the list position of the first."""
+    rows = onix.select(F.monotonically_increasing_id().alias("row"), "RecordReference", "ISBN13", "RelatedProducts")
+    keys = ["row", "RecordReference", "ISBN13"]
+    id_types = F.filter(F.array(*[F.when(F.col(f"types.{t}"), F.lit(t)) for t in RELATED_ID_TYPES]), lambda t: t.isNotNull())
+    entry = F.struct(
+        F.col("position.entry").alias("position"), F.col("position.place").alias("place"), F.col("value").alias("IDValue"),
+        id_types.alias("id_types"), _all_codes(F.col("codes")).alias("ProductRelationCodes"),
     )
-    return onix.select("RecordReference", "ISBN13", grouped.alias("related"))
+    found = related_values(rows, *keys).groupBy(*keys).agg(F.array_sort(F.collect_list(entry)).alias("related"))
+    none = rows.where(F.size(F.coalesce("RelatedProducts", F.array())) == 0).select(*keys, F.array().cast(found.schema["related"].dataType).alias("related"))
+    names = ("IDValue", "id_types", "ProductRelationCodes", "position")
+    related = F.transform("related", lambda e: F.struct(*[e[n].alias(n) for n in names]))
+    return found.unionByName(none).select("RecordReference", "ISBN13", related.alias("related"))
+
+
+def normalise_related_in_place(onix: DataFrame, last_codes: bool = True) -> DataFrame:
+    """The catalogue with one related product per distinct identifier value, in
+    the order in which values first occur, and without a record's own ISBN13.
+
+    A value that several entries name keeps all id types it has among them and the
+    codes of the last entry or, with ``last_codes`` off, those of all. Repeated records stay."""
+    rows = materialize(onix.withColumn("_row", F.monotonically_increasing_id()), "catalogue")
+    own = F.transform("RelatedProducts", lambda rp: rp.withField("ISBN13", F.when(F.col("ISBN13").isNull() | (rp["ISBN13"] != F.col("ISBN13")), rp["ISBN13"])))
+    values = related_values(rows.withColumn("RelatedProducts", own), "_row")
+    kind = onix.schema["RelatedProducts"].dataType
+    fields = {"ProductRelationCodes": F.element_at("codes", -1) if last_codes else _all_codes(F.col("codes"))}
+    fields |= {t: F.when(F.col(f"types.{t}"), F.col("value")) for t in RELATED_ID_TYPES}
+    entry = F.struct(*[fields.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in kind.elementType.fields])
+    lists = values.groupBy("_row").agg(F.array_sort(F.collect_list(F.struct("position", entry.alias("entry")))).alias("_related"))
+    related = F.coalesce(F.transform("_related", lambda e: e["entry"]), F.array().cast(kind))
+    return rows.join(lists, "_row", "left").withColumn("RelatedProducts", F.when(F.col("RelatedProducts").isNotNull(), related)).select(*onix.columns)
 
 
 def _deduped_related_entries(own_isbn: Column, related: Column) -> Column:
@@ -98,20 +121,6 @@ def dedupe_related(onix: DataFrame) -> DataFrame:
     )
 
 
-def dedupe_related_in_place(onix: DataFrame) -> DataFrame:
-    """The catalogue with each RelatedProducts list de-duplicated as in
-    :func:`dedupe_related`, entries lacking an ISBN13 kept as they are."""
-    kept = _deduped_related_entries(F.col("ISBN13"), F.col("RelatedProducts"))
-    without_isbn = F.filter(_arr("RelatedProducts"), lambda rp: rp["ISBN13"].isNull())
-    rebuilt = F.concat(
-        F.transform(F.array_sort(kept), lambda e: e["rp"].withField("ProductRelationCodes", e["codes"])),
-        without_isbn,
-    )
-    return onix.withColumn(
-        "RelatedProducts", F.when(F.col("RelatedProducts").isNotNull(), rebuilt)
-    )
-
-
 def _back_link(codes: Column) -> Column:
     out = F.lit(None).cast("string")
     for code, back in reversed(ELEVATE_BACK_LINKS):
@@ -145,26 +154,21 @@ def elevate_related(onix: DataFrame) -> DataFrame:
 
 
 def raised_products(onix: DataFrame, raised: DataFrame) -> DataFrame:
-    """Raised products shaped as catalogue records (other fields NULL) with one
-    related product pointing back at the parent."""
-    rp_type = onix.schema["RelatedProducts"].dataType.elementType
+    """Raised products (see :func:`elevate_related`) as catalogue records: a copy of the
+    parent with the raised ISBN13 as only identifier, and one related product pointing back at the parent."""
+    raised = raised.select(
+        F.col("RecordReference").alias("_reference"), F.col("ISBN13").alias("_isbn"), F.col("parent_isbn13").alias("_parent"), F.col("back_link").alias("_link"),
+        F.expr("substring(RecordReference, 1, length(RecordReference) - length(ISBN13) - 1)").alias("_parent_reference"),
+    )
+    same = (F.col("RecordReference") == F.col("_parent_reference")) & F.col("ISBN13").eqNullSafe(F.col("_parent"))
+    copies = onix.join(raised, same).dropDuplicates(["_isbn"])
     link = F.struct(*[
-        (F.array(F.col("back_link")) if f.name == "ProductRelationCodes"
-         else F.col("parent_isbn13") if f.name == "ISBN13"
-         else F.lit(None)).cast(f.dataType).alias(f.name)
-        for f in rp_type.fields
+        {"ProductRelationCodes": F.array("_link"), "ISBN13": F.col("_parent")}.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name)
+        for f in onix.schema["RelatedProducts"].dataType.elementType.fields
     ])
-    cols = []
-    for f in onix.schema.fields:
-        if f.name == "RecordReference":
-            cols.append(F.col("RecordReference"))
-        elif f.name == "ISBN13":
-            cols.append(F.col("ISBN13"))
-        elif f.name == "RelatedProducts":
-            cols.append(F.array(link).alias("RelatedProducts"))
-        else:
-            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
-    return raised.select(*cols)
+    own = {"RecordReference": F.col("_reference"), "ISBN13": F.col("_isbn"), "RelatedProducts": F.array(link)}
+    own |= {c: F.lit(None).cast("string") for c in ("GTIN_13", "PID_Proprietary", "Doi")}
+    return copies.select(*[own.get(c, F.col(c)).alias(c) for c in onix.columns])
 
 
 # -------------------------------------------------------------- contributors
@@ -217,24 +221,16 @@ def collapse_keywords(onix: DataFrame) -> DataFrame:
     )
 
 
-def collapse_keywords_in_place(onix: DataFrame) -> DataFrame:
+def collapse_keywords_in_place(onix: DataFrame, sep: str = ";") -> DataFrame:
     """The catalogue with all Keywords subjects merged into the first
-    Keywords slot as one ';'-separated heading."""
-    kw = keyword_text("Subjects")
-    subjects = _arr("Subjects")
-    first_kw = F.array_position(
-        F.transform(subjects, lambda s: s["SubjectSchemeIdentifier"] == KEYWORDS_SCHEME), True
-    )
-    merged = F.filter(
-        F.transform(
-            subjects,
-            lambda s, i: F.when(
-                s["SubjectSchemeIdentifier"] != KEYWORDS_SCHEME, s
-            ).when(i + 1 == first_kw, s.withField("SubjectHeadingText", F.array(kw))),
-        ),
-        lambda s: s.isNotNull(),
-    )
-    return onix.withColumn("Subjects", F.when(F.col("Subjects").isNotNull(), merged))
+    Keywords slot as one heading, their texts joined with ``sep``."""
+    def is_keywords(s):
+        return F.coalesce(s["SubjectSchemeIdentifier"] == KEYWORDS_SCHEME, F.lit(False))
+
+    first = F.array_position(F.transform("Subjects", is_keywords), True) - 1
+    kept = F.filter("Subjects", lambda s, i: ~is_keywords(s) | (i == first))
+    text = F.array(keyword_text("Subjects", sep))
+    return onix.withColumn("Subjects", F.transform(kept, lambda s: F.when(is_keywords(s), s.withField("SubjectHeadingText", text)).otherwise(s)))
 
 
 # ------------------------------------------------------------------ validity
@@ -266,29 +262,31 @@ class ConditionOptions:
     """Which conditioning steps run; the order is fixed."""
 
     validate: bool = True
+    normalise_related: bool = True
     dedupe_related: bool = True
     elevate_related: bool = True
     fill_names: bool = True
     collapse_keywords: bool = True
-    extra: dict = field(default_factory=dict)
+    keyword_separator: str = ";"
 
 
 def condition_onix(onix: DataFrame, options: ConditionOptions = ConditionOptions()) -> tuple[DataFrame, DataFrame]:
-    """Run the enabled steps in their fixed order: validate, de-duplicate
+    """Run the enabled steps in their fixed order: validate, normalise and de-duplicate
     related products, raise related editions, fill names, collapse keywords.
-    Returns (conditioned catalogue, rejects)."""
+    Returns (conditioned catalogue, rejects). Normalised lists hold each value once, with the codes of its last
+    entry if de-duplicating is on too, else with all."""
     rejects = onix.limit(0)
     df = onix
     if options.validate:
         df, rejects = split_invalid(df)
-    if options.dedupe_related:
-        df = dedupe_related_in_place(df)
+    if options.normalise_related or options.dedupe_related:
+        df = materialize(normalise_related_in_place(df, last_codes=options.dedupe_related), "related")
     if options.elevate_related:
-        df = df.unionByName(raised_products(df, elevate_related(df)))
+        df = df.unionByName(raised_products(df, elevate_related(df.where("ISBN13 IS NOT NULL"))))
     if options.fill_names:
         df = fill_person_names_in_place(df)
     if options.collapse_keywords:
-        df = collapse_keywords_in_place(df)
+        df = collapse_keywords_in_place(df, options.keyword_separator)
     return df, rejects
 
 
@@ -366,12 +364,3 @@ def dedupe_books(onix: DataFrame) -> DataFrame:
     )
     win = rows.groupBy("ISBN13").agg(F.max(F.struct("RecordReference", "title", "product_form")).alias("w"))
     return win.select("ISBN13", "w.RecordReference", "w.title", "w.product_form")
-
-
-def deduped_records(onix: DataFrame) -> DataFrame:
-    """Whole catalogue records, one per ISBN13 (largest RecordReference wins;
-    among identical references the largest record)."""
-    keep = onix.where(F.col("ISBN13").isNotNull()).groupBy("ISBN13").agg(
-        F.max("RecordReference").alias("RecordReference")
-    )
-    return onix.join(keep, ["ISBN13", "RecordReference"], "left_semi").dropDuplicates(["ISBN13"])

@@ -172,16 +172,21 @@ def nested_months(specs: list[PartnerSpec], tables: Mapping[str, DataFrame]) ->
 
 def book_product(
     records: DataFrame, ids: DataFrame, subjects: DataFrame, doi_links: DataFrame, months: DataFrame,
+    metadata: DataFrame | None = None,
 ) -> DataFrame:
     """Nested per-book table: catalogue fields, work and family ids, subject
-    codes and names, DOI objects and newest-first monthly partner metrics.
-    Lists are never NULL (empty when absent)."""
+    codes and names, DOIs and newest-first monthly partner metrics. With ``metadata`` (see
+    :mod:`shelfwise.operators.book_metadata`), also the DOI objects, the chapters and a struct per partner that
+    describes the book. Lists are never NULL (empty when absent)."""
     empty_months = F.array().cast(months.schema["months"].dataType)
     subj = subjects.groupBy("ISBN13").agg(
         F.array_sort(F.collect_list(F.struct("scheme", "code", "name"))).alias("subject_names")
     )
+    described = [c for c in metadata.columns if c not in ("ISBN13", "crossref_objects", "chapters")] if metadata is not None else []
+    extra = ["crossref_objects", "chapters", F.struct(*described).alias("metadata")] if described else []
+    books = records.join(ids, "ISBN13", "left")
     return (
-        records.join(ids, "ISBN13", "left")
+        (books.join(metadata, "ISBN13", "left") if described else books)
         .join(subj, "ISBN13", "left")
         .join(doi_links.withColumnRenamed("isbn13", "ISBN13"), "ISBN13", "left")
         .join(months.withColumnRenamed("isbn13", "ISBN13"), "ISBN13", "left")
@@ -191,6 +196,7 @@ def book_product(
             F.coalesce("subject_names", F.array().cast(subj.schema["subject_names"].dataType)).alias("subjects"),
             F.coalesce("book_dois", F.array().cast("array<string>")).alias("book_dois"),
             F.coalesce("chapter_dois", F.array().cast("array<string>")).alias("chapter_dois"),
+            *extra,
             F.coalesce("months", empty_months).alias("months"),
         )
     )

@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators import book_metadata, crossref, exports, onix, product, works
 from shelfwise.context import materialize
+from shelfwise.operators.country_usage import COUNTRY_FEEDS, country_feed, partner_country_usage
 from shelfwise.operators.partners import BUILT_IN, DEFAULT_PARTNERS, PartnerError, metric_columns, resolve_partners
+from shelfwise.plans.catalogue import condition_onix_feed
 from shelfwise.plans.inputs import Inputs
+from shelfwise.plans.usage_jobs import load_report_folder
 from shelfwise.sources.partitions import publish_latest
-from shelfwise.sources.tables import read_table, replace_table
+from shelfwise.sources.tables import read_month_partitions, read_table, replace_table
 
 
 @dataclass
@@ -169,13 +172,14 @@ def work_usage_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def book_product(spark: SparkSession, folder: str) -> DataFrame:
-    """The nested per-book table."""
+    """The nested per-book table: catalogue fields, ids, subjects, DOI objects,
+    how partners describe the book, and its monthly metrics."""
     ctx = BookContext.build(spark, folder)
     specs = resolve_partners(DEFAULT_PARTNERS)
     subjects = onix.subject_names(ctx.inp.onix, ctx.inp.subject_lookups)
     links = crossref.book_doi_links(ctx.inp.crossref)
     months = product.nested_months(specs, ctx.inp.partner_tables())
-    return product.book_product(ctx.records, ctx.ids, subjects, links, months)
+    return product.book_product(ctx.records, ctx.ids, subjects, links, months, book_partner_metadata(spark, folder))
 
 
 def book_partner_metadata(spark: SparkSession, folder: str) -> DataFrame:
@@ -347,3 +351,38 @@ def dictionary_partner_breakdown(spark: SparkSession, folder: str, partner: Mapp
     return books.where(F.col(f"m.{name}").isNotNull()).select(
         F.lit(name).alias("partner"), "ISBN13", F.col("m.month").cast("date").alias("release_date"), f"m.{name}.total", f"m.{name}.breakdown"
     )
+
+
+def all_partner_country_usage(spark: SparkSession, folder: str, partners: Sequence[str | Mapping[str, object]] = tuple(COUNTRY_FEEDS)) -> DataFrame:
+    """Per partner, catalogue book, month and country: the partner's figure,
+    written by month. ``partners`` names usage tables or describes others by
+    dictionary (see :func:`shelfwise.operators.country_usage.country_feed`)."""
+    inp = Inputs(spark, folder)
+    if unknown := [p for p in partners if isinstance(p, str) and p not in COUNTRY_FEEDS]:
+        raise PartnerError(f"No usage by country for {unknown}; known: {sorted(COUNTRY_FEEDS)}")
+    feeds = [COUNTRY_FEEDS[p] if isinstance(p, str) else country_feed(p) for p in partners]
+    tables = {feed.table: inp.muse_country if feed.table == "muse_country" else inp.table(feed.table) for feed in feeds}
+    usage, path = partner_country_usage(inp.onix, inp.countries, tables, feeds), inp.output("partner_country_usage")
+    replace_table(usage, path)
+    return read_month_partitions(spark, path, usage.schema).select("partner", "ISBN13", "release_date", "alpha2", "country_name", "value")
+
+
+def onboard_publisher(spark: SparkSession, folder: str) -> DataFrame:
+    """Take a new publisher from its catalogue feed and delivered report files to
+    monthly usage per partner and book, with work and family ids.
+
+    Leaves the conditioned catalogue, the ids, the usage by month, the list of
+    refused files, and the usage ISBNs that the catalogue lacks (``unknown_isbns``)."""
+    out = partial(Inputs(spark, folder).output, "onboarding")
+    catalogue = condition_onix_feed(spark, folder)
+    usage = load_report_folder(spark, folder)
+    works.group_works(catalogue).ids.write.mode("overwrite").parquet(out("work_ids"))
+    ids = spark.read.parquet(out("work_ids"))
+    per_book = usage.where("isbn IS NOT NULL").groupBy("partner", F.col("isbn").alias("ISBN13"), "release_date").agg(F.sum("value").alias("value"), F.count("*").alias("n_lines"))
+    per_book = materialize(per_book, "usage-per-isbn")
+    unknown = per_book.join(ids, "ISBN13", "left_anti").groupBy("partner", "ISBN13").agg(F.sum("n_lines").alias("n_lines"), F.sum("value").alias("value"))
+    unknown.write.mode("overwrite").parquet(out("unknown_isbns"))
+    replace_table(per_book.join(ids, "ISBN13").select("partner", "ISBN13", "release_date", "work_id", "work_family_id", "value"), out("usage"))
+    return read_month_partitions(spark, out("usage"), "partner string, ISBN13 string, work_id string, work_family_id string, value bigint, release_date date").select(
+        "partner", "ISBN13", "release_date", "work_id", "work_family_id", "value"
+    )

@@ -36,11 +36,12 @@ def dedupe_related_products(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def elevate_related_products(spark: SparkSession, folder: str) -> DataFrame:
-    """Related editions raised to products, appended to the
+    """Related editions raised to products, appended to the conditioned
     catalogue written under ``onix_with_raised``."""
     inp = Inputs(spark, folder)
     raised = onix.elevate_related(inp.onix).checkpoint()
-    catalogue = inp.onix.unionByName(onix.raised_products(inp.onix, raised))
+    catalogue, _ = onix.condition_onix(inp.onix, onix.ConditionOptions(validate=False, elevate_related=False))
+    catalogue = catalogue.unionByName(onix.raised_products(catalogue, raised))
     catalogue.write.mode("overwrite").parquet(inp.output("onix_with_raised"))
     return raised
 
@@ -55,15 +56,29 @@ def collapse_keywords(spark: SparkSession, folder: str) -> DataFrame:
     return onix.collapse_keywords(Inputs(spark, folder).onix)
 
 
+def _snapshot(df: DataFrame, path: str, day: dt.date) -> DataFrame:
+    """Write a dated snapshot and return it as read back."""
+    write_snapshot(df, path, day)
+    written = df.sparkSession.read.schema(df.withColumn("snapshot_date", F.lit(day)).schema).parquet(path)
+    return written.where(F.col("snapshot_date") == F.lit(day)).drop("snapshot_date")
+
+
 def ingest_onix_feed(spark: SparkSession, folder: str, snapshot_date: dt.date | None = None) -> DataFrame:
     """Flatten a publisher's feed, written as the catalogue snapshot of
     ``snapshot_date`` (default: today); returns that snapshot."""
-    inp, day = Inputs(spark, folder), snapshot_date or dt.date.today()
+    inp = Inputs(spark, folder)
     flat = onix_feed.flatten_feed(inp.table("onix_feed"), inp.table("onix_codes"))
-    path = inp.output("onix_feed_snapshots")
-    write_snapshot(flat, path, day)
-    written = spark.read.schema(flat.withColumn("snapshot_date", F.lit(day)).schema).parquet(path)
-    return written.where(F.col("snapshot_date") == F.lit(day)).drop("snapshot_date")
+    return _snapshot(flat, inp.output("onix_feed_snapshots"), snapshot_date or dt.date.today())
+
+
+def condition_onix_feed(spark: SparkSession, folder: str, snapshot_date: dt.date | None = None) -> DataFrame:
+    """Flatten a publisher's feed and condition it: related products cleaned and
+    raised to records, names filled, keywords collapsed. Written as the conditioned
+    snapshot of ``snapshot_date`` (default: today); returns that snapshot."""
+    inp = Inputs(spark, folder)
+    flat = onix_feed.flatten_feed(inp.table("onix_feed"), inp.table("onix_codes"))
+    conditioned, _ = onix.condition_onix(flat, onix.ConditionOptions(validate=False, keyword_separator="; "))
+    return _snapshot(conditioned, inp.output("onix_conditioned_snapshots"), snapshot_date or dt.date.today())
 
 
 def condition_onix(spark: SparkSession, folder: str) -> DataFrame:

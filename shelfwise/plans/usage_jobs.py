@@ -202,3 +202,9 @@ def jstor_institution_month_metrics(spark: SparkSession, folder: str) -> DataFra
     return metrics.jstor_institution_month(read_table(spark, folder, "jstor_institution")).select(
         "isbn13", "release_date", "total", "institutions"
     )
+
+
+def google_analytics_month_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Per book and month: web analytics downloads by format and part, views of the
+    book's page, and each per country."""
+    return metrics.google_analytics_month(read_table(spark, folder, "google_analytics"))

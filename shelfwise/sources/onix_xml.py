@@ -19,12 +19,16 @@ from shelfwise.sources.loaders import Split
 CORRUPT = "_corrupt_record"
 
 
-def read_onix(spark: SparkSession, path: str, template: StructType, row_tag: str = "Product") -> DataFrame:
+def read_onix(spark: SparkSession, path: str, template: StructType, row_tag: str = "Product", xsd: str | None = None) -> DataFrame:
     """Product rows of the XML files under ``path`` restricted to ``template``
-    plus the corrupt-record column (NULL for well-formed products)."""
+    plus the corrupt-record column (NULL for well-formed products). With ``xsd``, a schema file on
+    storage that executors share, a product that breaks the schema counts as corrupt too."""
     schema = StructType(list(template.fields) + [StructField(CORRUPT, StringType(), True)])
+    reader = spark.read.format("xml")
+    if xsd:
+        reader = reader.option("rowValidationXSDPath", xsd)
     return (
-        spark.read.format("xml")
+        reader
         .option("rowTag", row_tag)
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", CORRUPT)

@@ -13,7 +13,7 @@ SQL_DIR = Path(__file__).resolve().parents[1] / "shelfwise" / "plans" / "sql"
 
 TABLES = [
     "onix_product", "crossref_metadata", "irus_oapen", "jstor_country", "jstor_institution", "google_analytics", "muse_report",
-    "google_books_sales", "country_lookup", "bic_lookup", "bisac_lookup", "thema_lookup", "onix_feed", "onix_codes",
+    "google_books_sales", "country_lookup", "bic_lookup", "bisac_lookup", "thema_lookup", "onix_feed", "onix_codes", "item_reports",
 ]
 
 

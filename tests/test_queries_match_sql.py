@@ -78,6 +78,7 @@ JOBS = {
     "book_partner_metadata": books.book_partner_metadata,
     "book_metrics_summaries": books.book_metrics_summaries,
     "all_partner_analysis": books.all_partner_analysis,
+    "all_partner_country_usage": books.all_partner_country_usage,
     "dictionary_partner_breakdown": books.dictionary_partner_breakdown,
 }
 

@@ -8,6 +8,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql.types import StructType
 
 from shelfwise.sources import onix_xml, partitions, sinks
 
@@ -42,6 +43,25 @@ def test_read_onix_keeps_template_fields_and_rejects_by_reference(spark, scratch
     assert split.rejected.count() == 2
 
 
+PRODUCT_SCHEMA = """<xs:schema xmlns:xs="http://www.w3.org/2001/XMLSchema"><xs:element name="Product"><xs:complexType><xs:sequence>
+<xs:element name="RecordReference" type="xs:string"/>
+<xs:element name="ISBN13"><xs:simpleType><xs:restriction base="xs:string"><xs:pattern value="[0-9]{13}"/></xs:restriction></xs:simpleType></xs:element>
+</xs:sequence></xs:complexType></xs:element></xs:schema>"""
+
+
+def test_products_that_break_the_schema_go_with_all_that_share_their_reference(spark, scratch_dir):
+    feed, xsd = os.path.join(scratch_dir, "feed.xml"), os.path.join(scratch_dir, "product.xsd")
+    products = [("r1", "9780000000001"), ("r2", "978-0000000002"), ("r2", "9780000000003")]
+    with open(feed, "w") as f:
+        f.write("<ONIXMessage>" + "\n".join(f"<Product><RecordReference>{r}</RecordReference><ISBN13>{i}</ISBN13></Product>" for r, i in products) + "</ONIXMessage>")
+    with open(xsd, "w") as f:
+        f.write(PRODUCT_SCHEMA)
+    template = StructType.fromDDL("RecordReference string, ISBN13 string")
+    split = onix_xml.split_invalid_products(onix_xml.read_onix(spark, feed, template, xsd=xsd))
+    assert [r.ISBN13 for r in split.accepted.collect()] == ["9780000000001"]
+    assert split.rejected.count() == 2
+
+
 @pytest.mark.parametrize("fmt", sinks.FORMATS)
 def test_record_sinks_round_trip(spark, scratch_dir, fmt):
     df = spark.createDataFrame(
