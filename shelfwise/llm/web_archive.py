@@ -117,6 +117,7 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = MIN_R
     pages = pages.select(F.col("page_id").cast("bigint"), F.col("url").cast("string"), F.coalesce(F.col("html").cast("string"), F.lit("")).alias("html"))
     digests = pages.where((F.octet_length("html") >= min_revisit_bytes) & F.col("page_id").isNotNull()).select("page_id", F.unhex(F.sha1(F.col("html").cast("binary"))).alias("digest"))
     stored = digests.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.min("page_id").alias("least")).where("least < refers_to")
+    stored = materialize(stored, "stored-payloads")  # so that the join can split a payload that many pages share
     revisits = digests.join(stored, "digest").where("page_id < refers_to").select("page_id", "refers_to").distinct()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -184,34 +185,46 @@ class IndexReader:
             self.block = (uri, offset), [json.loads(line) for line in zlib.decompress(read_range(uri, offset, length)).split(b"\n")]
         return self.block[1]
 
-    def find(self, key: str) -> Iterator[list]:
+    def files_of(self, key: str) -> Iterator[str]:
+        """The files that may have captures of a key."""
         for uri, first, _ in self.files[bisect_left(self.lasts, key) :]:
             if first > key:
                 return
-            directory = self._directory(uri)
-            firsts = [entry[0] for entry in directory]
-            for _, offset, length in directory[max(bisect_left(firsts, key) - 1, 0) : bisect_right(firsts, key)]:
-                block = self._read(uri, offset, length)
-                keys = [row[0] for row in block]
-                yield from block[bisect_left(keys, key) : bisect_right(keys, key)]
+            yield uri
+
+    def find(self, key: str, uri: str) -> Iterator[list]:
+        """The captures of a key in one file."""
+        directory = self._directory(uri)
+        firsts = [entry[0] for entry in directory]
+        for _, offset, length in directory[max(bisect_left(firsts, key) - 1, 0) : bisect_right(firsts, key)]:
+            block = self._read(uri, offset, length)
+            keys = [row[0] for row in block]
+            yield from block[bisect_left(keys, key) : bisect_right(keys, key)]
 
 
 def find_captures(urls: DataFrame, index: DataFrame) -> DataFrame:
     """The captures of all distinct URLs in the column ``url``. URLs are looked
-    up in the order of their keys, so that each index block is read about once."""
+    up in the order of their keys, so that each index block is read about once; one
+    with captures in many index files is looked up by as many tasks."""
     files = [tuple(row) for row in index.select("file", "first", "last").collect()]  # one row per index file
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.RecordBatch.from_arrays([pa.array([url_key(u) for u in batch.column(0).to_pylist()], pa.string())], ["key"])
 
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reader = IndexReader(files)
+        for batch in batches:
+            found = [(key, uri) for key in batch.column(0).to_pylist() for uri in reader.files_of(key)]
+            yield pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], pa.string()) for k in range(2)], ["key", "file"])
+
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader, names = IndexReader(files), [c.split()[0] for c in CAPTURE.split(", ")]
-        wanted = (key for key, _ in groupby(k for batch in batches for k in batch.column(0).to_pylist()))
-        yield from _tables((dict(zip(names, row, strict=True)) for key in wanted for row in reader.find(key)), CAPTURE, 10_000)
+        wanted = ((row["key"], row["file"]) for batch in batches for row in batch.to_pylist())
+        yield from _tables((dict(zip(names, row, strict=True)) for key, uri in wanted for row in reader.find(key, uri)), CAPTURE, 10_000)
 
     wanted = urls.select(F.col("url").cast("string")).mapInArrow(keys, "key string").distinct()
-    return spread(wanted, "key").mapInArrow(search, CAPTURE)
+    return spread(wanted.mapInArrow(places, "key string, file string"), "file", "key").mapInArrow(search, CAPTURE)
 
 
 def read_records(captures: DataFrame) -> DataFrame:
