@@ -241,16 +241,18 @@ def irus_fulcrum_month(fulcrum: DataFrame) -> DataFrame:
 # --------------------------------------------------------------- UCL Discovery
 
 
-def ucl_discovery_month(discovery: DataFrame, countries: DataFrame) -> DataFrame:
+def ucl_discovery_month(discovery: DataFrame, countries: DataFrame | None = None) -> DataFrame:
     """Per (ISBN, month): the largest total downloads and per-country downloads
-    with the country's name. Rows without any country record carry no
+    with the country's name, if ``countries`` is given. Rows without any country record carry no
     breakdown and are left out, as the platform's own month view does."""
-    names = countries.select(F.col("alpha2").alias("value"), F.col("wikipedia_name").alias("name"))
     elements = discovery.select(
         F.col("ISBN").alias("isbn13"), "release_date", "total_downloads",
         F.explode("country").alias("c"),
     ).select("isbn13", "release_date", "total_downloads", "c.value", "c.count")
-    elements = elements.join(names, "value", "left")
+    if countries is None:
+        elements = elements.withColumn("name", F.lit(None).cast("string"))
+    else:
+        elements = elements.join(countries.select(F.col("alpha2").alias("value"), F.col("wikipedia_name").alias("name")), "value", "left")
     per_country = elements.groupBy("isbn13", "release_date", "value", "name").agg(
         F.sum("count").alias("count"), F.max("total_downloads").alias("total_downloads")
     )

@@ -109,6 +109,11 @@ BUILT_IN: dict[str, PartnerSpec] = {
         "irus_fulcrum", "irus_fulcrum", "ISBN", "book_title",
         lambda: {"fulcrum_requests": F.col("total_item_requests")}, metrics.irus_fulcrum_month,
     ),
+    "ucl_discovery": PartnerSpec(
+        "ucl_discovery", "ucl_discovery", "ISBN", "title",
+        lambda: {"discovery_downloads": F.col("total_downloads")}, metrics.ucl_discovery_month,
+        in_author=False, in_subject=False,
+    ),
     "google_analytics": PartnerSpec(
         "google_analytics", "google_analytics", "publication_id", "title",
         lambda: {"analytics_downloads": _analytics_downloads()}, metrics.google_analytics_month, prepare=_analytics_books,

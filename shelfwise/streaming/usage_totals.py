@@ -1,9 +1,9 @@
 """Running usage totals over arriving report rows (Structured Streaming).
 
-Usage rows arrive as month-partitioned Parquet files, a release at a time. Each
-micro-batch sums its rows per release, book and usage month and puts the sums in
-place of what the release had before. So a release that is loaded again counts
-once, a batch replayed after a failure changes nothing, and the stored sums grow with
+Usage rows arrive as files of a month-partitioned Parquet table. Each micro-batch
+says which releases have new rows; these are summed anew from the table, per release, book
+and usage month, and the sums put in place of what the release had before. So a release may arrive in
+several deliveries, one that is loaded again counts once, a batch replayed after a failure changes nothing, and the stored sums grow with
 the catalogue and the calendar, not with the number of batches. Late rows (an old
 usage month arriving in a newer release) add to their month when totals are read.
 
@@ -25,11 +25,13 @@ SUMS = "eISBN string, Usage_Month string, requests bigint, n_rows bigint, releas
 
 def run_usage_stream(spark: SparkSession, source: str, checkpoint: str, sink: str) -> None:
     """Process every new file in ``source`` (a month-partitioned JSTOR usage
-    table), resuming from ``checkpoint``; sums per release land in ``sink``.
-    All files of a release must arrive together, as a monthly load writes them."""
+    table), resuming from ``checkpoint``; sums per release land in ``sink``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        sums = batch.groupBy("release_date", *KEYS).agg(
+        releases = [r["release_date"] for r in batch.select("release_date").distinct().collect()]  # months, few
+        table = read_month_partitions(spark, source, schemas.JSTOR_COUNTRY)
+        touched = table.where(F.col("eISBN").isNotNull() & (F.col("release_date").isin(releases) | (F.lit(None in releases) & F.col("release_date").isNull())))
+        sums = touched.groupBy("release_date", *KEYS).agg(
             F.sum("Total_Item_Requests").alias("requests"), F.count(F.lit(1)).alias("n_rows")
         )
         write_month_partitions(sums.select(*KEYS, "requests", "n_rows", "release_date"), sink)

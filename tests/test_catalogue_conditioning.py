@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfwise.operators import country_usage, metrics, onix
-from shelfwise.operators.partners import PartnerError
+from shelfwise.operators.partners import PartnerError, resolve_partners
+from shelfwise.operators.product import nested_months
 from shelfwise.plans import books, catalogue, usage_jobs
 from shelfwise.plans.inputs import Inputs
 
@@ -105,3 +106,12 @@ def test_book_table_describes_books(spark, tiny_dir):
     rows = table.select("ISBN13", "crossref_objects", "chapters", "metadata").collect()
     assert rows and all((r.crossref_objects, r.chapters) == (described[r.ISBN13].crossref_objects, described[r.ISBN13].chapters) for r in rows)
     assert all(r.metadata.jstor_country == described[r.ISBN13].jstor_country for r in rows)
+
+
+def test_discovery_downloads_join_the_book_table(spark):
+    month = dt.date(2024, 1, 31)
+    rows = spark.createDataFrame([("1", "T", 5, [("PE", 2), ("XX", 3)], month), ("1", "T", 4, [("PE", 4)], month), ("2", "U", 7, [], month)],
+                                 "ISBN string, title string, total_downloads bigint, country array<struct<value:string,count:bigint>>, release_date date")
+    (found,) = nested_months(resolve_partners(["ucl_discovery"]), {"ucl_discovery": rows}).collect()
+    assert found.months[0].ucl_discovery.total_downloads == 5
+    assert [(c.country_code, c["count"]) for c in found.months[0].ucl_discovery.countries] == [("PE", 6), ("XX", 3)]

@@ -109,6 +109,15 @@ def test_stream_resumes_and_late_rows_update_their_month(spark, scratch_dir):
     assert rows == {("978a", "2022-01"): 5, ("978a", "2022-02"): 6, ("978b", "2022-01"): 1}
 
 
+def test_a_release_may_arrive_in_two_deliveries(spark, scratch_dir):
+    source, ckpt, sink = (os.path.join(scratch_dir, n) for n in ("src", "ckpt", "sink"))
+    for requests in (3, 4):
+        rows = _usage(spark, [("978a", "2022-01", requests, D(2022, 1, 31))])
+        rows.write.mode("append").partitionBy("release_date").parquet(source)
+        run_usage_stream(spark, source, ckpt, sink)
+    assert [(r.requests, r.n_rows) for r in current_totals(spark, sink).collect()] == [(7, 2)]
+
+
 def test_corrected_and_spoilt_months_leave_nothing_old(spark, scratch_dir):
     table, quarantine = os.path.join(scratch_dir, "t"), os.path.join(scratch_dir, "q")
     sales = _sales(spark)
