@@ -208,3 +208,18 @@ def google_analytics_month_metrics(spark: SparkSession, folder: str) -> DataFram
     """Per book and month: web analytics downloads by format and part, views of the
     book's page, and each per country."""
     return metrics.google_analytics_month(read_table(spark, folder, "google_analytics"))
+
+
+def irus_fulcrum_month_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Per book and month: Fulcrum totals and its counts per country name."""
+    reports = read_table(spark, folder, "item_reports")
+    return metrics.irus_fulcrum_month(reports.where("partner = 'irus_fulcrum'"))
+
+
+def worldreader_month_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Per book and month: Worldreader's reads in total and per country."""
+    rows = read_table(spark, folder, "item_reports").where("partner = 'worldreader'")
+    return metrics.worldreader_month(rows.select(
+        F.col("ISBN").alias("ISBN13"), "release_date", F.get("country.code", 0).alias("country_code"),
+        F.get("country.name", 0).alias("country_name"), F.col("total_item_requests").alias("value"),
+    ))

@@ -77,6 +77,8 @@ JOBS = {
     "ingest_onix_feed": catalogue.ingest_onix_feed,
     "book_partner_metadata": books.book_partner_metadata,
     "book_metrics_summaries": books.book_metrics_summaries,
+    "irus_fulcrum_month_metrics": usage_jobs.irus_fulcrum_month_metrics,
+    "worldreader_month_metrics": usage_jobs.worldreader_month_metrics,
     "all_partner_analysis": books.all_partner_analysis,
     "all_partner_country_usage": books.all_partner_country_usage,
     "dictionary_partner_breakdown": books.dictionary_partner_breakdown,
