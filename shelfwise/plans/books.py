@@ -15,6 +15,7 @@ from shelfwise.operators import book_metadata, crossref, exports, onix, product,
 from shelfwise.context import materialize
 from shelfwise.operators.country_usage import COUNTRY_FEEDS, country_feed, partner_country_usage
 from shelfwise.operators.partners import BUILT_IN, DEFAULT_PARTNERS, PartnerError, metric_columns, resolve_partners
+from shelfwise.operators.title_match import recover_usage
 from shelfwise.plans.catalogue import condition_onix_feed
 from shelfwise.plans.inputs import Inputs
 from shelfwise.plans.usage_jobs import load_report_folder
@@ -57,6 +58,13 @@ def match_partner_jstor(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def recover_unmatched_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """Usage whose ISBN is missing or unknown, summed per partner and title, with the
+    catalogue book whose title is most similar."""
+    inp = Inputs(spark, folder)
+    return recover_usage(inp.usage_tables(), product.book_records(inp.onix).select("ISBN13", "title"))
+
+
 def unique_releases(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct release months over the month metrics of the standard partners."""
     inp = Inputs(spark, folder)

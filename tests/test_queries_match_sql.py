@@ -50,6 +50,7 @@ JOBS = {
     "doi_prefixes": catalogue.doi_prefixes,
     "match_partner_jstor": books.match_partner_jstor,
     "unmatched_isbns": catalogue.unmatched_isbns,
+    "recover_unmatched_usage": books.recover_unmatched_usage,
     "dedupe_books": catalogue.dedupe_books,
     "top_level_subjects": catalogue.top_level_subjects,
     "subject_names": catalogue.subject_names,
