@@ -13,6 +13,10 @@ from __future__ import annotations
 import hashlib
 import os
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -61,11 +65,54 @@ def run_folder(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/shelfwise-stages/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
+#: Per open ``temporary_stages`` of this thread, outermost first, the stage folders made within.
+_open_scopes: ContextVar[tuple[list[str], ...]] = ContextVar("open_scopes", default=())
+
+
+def stage_folder(spark: SparkSession, label: str, outlives: bool = False) -> str:
+    """A new folder for a stage. Within ``temporary_stages`` it goes when that ends
+    or, if it ``outlives`` that, when the one around it ends."""
+    path, scopes = run_folder(spark, label), _open_scopes.get()
+    if outlives:
+        scopes = scopes[:-1]
+    if scopes:
+        scopes[-1].append(path)
+    return path
+
+
+@contextmanager
+def temporary_stages(spark: SparkSession) -> Iterator[None]:
+    """Removes the stages written within it when it ends, also when it fails.
+
+    For work that leaves its result in a table, or in a stage that outlives it:
+    frames that read the other stages can't be used afterwards."""
+    made: list[str] = []
+    token = _open_scopes.set((*_open_scopes.get(), made))
+    try:
+        yield
+    finally:
+        _open_scopes.reset(token)
+        hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+        for path in made:
+            place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            place.getFileSystem(hadoop).delete(place, True)
+
+
+def keeps_no_stages(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """For jobs whose returned frame reads only tables they wrote or were given."""
+    @wraps(job)
+    def run(spark: SparkSession, *args, **options) -> DataFrame:
+        with temporary_stages(spark):
+            return job(spark, *args, **options)
+
+    return run
+
+
+def materialize(df: DataFrame, label: str = "stage", outlives: bool = False) -> DataFrame:
     """Write ``df`` as Parquet under the shared checkpoint directory and read
     it back: cuts the lineage with a single job, and a lost executor later
     re-reads the stage instead of recomputing it. Stage folders are unique per
-    call and belong to this run."""
-    path = run_folder(df.sparkSession, label)
+    call and belong to this run (see :func:`stage_folder` for when they go)."""
+    path = stage_folder(df.sparkSession, label, outlives)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

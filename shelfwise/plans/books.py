@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators import book_metadata, crossref, exports, onix, product, works
-from shelfwise.context import materialize
+from shelfwise.context import keeps_no_stages, materialize
 from shelfwise.operators.country_usage import COUNTRY_FEEDS, country_feed, partner_country_usage
 from shelfwise.operators.partners import BUILT_IN, DEFAULT_PARTNERS, PartnerError, metric_columns, resolve_partners
 from shelfwise.operators.title_match import recover_usage
@@ -43,6 +43,7 @@ class BookContext:
         return product.book_metrics(specs, self.inp.partner_tables(), self.ids)
 
 
+@keeps_no_stages
 def match_partner_jstor(spark: SparkSession, folder: str) -> DataFrame:
     """JSTOR rows with work and family ids by eISBN, written as the matched
     partner table."""
@@ -81,6 +82,7 @@ def book_list(spark: SparkSession, folder: str) -> DataFrame:
     return product.book_list(ctx.records, ctx.ids, keys)
 
 
+@keeps_no_stages
 def book_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Per-book month metrics, written partitioned by release month and
     published as an undated latest copy; returns the latest copy."""
@@ -198,6 +200,7 @@ def book_partner_metadata(spark: SparkSession, folder: str) -> DataFrame:
     return book_metadata.book_partner_metadata(_catalogue_isbns(inp), inp.crossref, partners)
 
 
+@keeps_no_stages
 def book_metrics_summaries(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly summaries for dashboards, by publisher, by publication year, and by BIC
     subject and year. Each is written as a table of its own; returns all."""
@@ -233,6 +236,7 @@ EXPORTS = [
 ]
 
 
+@keeps_no_stages
 def onix_analysis_run(
     spark: SparkSession, folder: str, partners: Sequence[str | Mapping[str, str]] | None = None, run: str = "run"
 ) -> DataFrame:
@@ -361,6 +365,7 @@ def dictionary_partner_breakdown(spark: SparkSession, folder: str, partner: Mapp
     )
 
 
+@keeps_no_stages
 def all_partner_country_usage(spark: SparkSession, folder: str, partners: Sequence[str | Mapping[str, object]] = tuple(COUNTRY_FEEDS)) -> DataFrame:
     """Per partner, catalogue book, month and country: the partner's figure,
     written by month. ``partners`` names usage tables or describes others by
@@ -375,6 +380,7 @@ def all_partner_country_usage(spark: SparkSession, folder: str, partners: Sequen
     return read_month_partitions(spark, path, usage.schema).select("partner", "ISBN13", "release_date", "alpha2", "country_name", "value")
 
 
+@keeps_no_stages
 def onboard_publisher(spark: SparkSession, folder: str) -> DataFrame:
     """Take a new publisher from its catalogue feed and delivered report files to
     monthly usage per partner and book, with work and family ids.

@@ -11,6 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.context import keeps_no_stages
 from shelfwise.operators import crossref, onix, onix_feed, quality, works
 from shelfwise.plans.inputs import Inputs
 from shelfwise.sources.partitions import write_snapshot
@@ -35,6 +36,7 @@ def dedupe_related_products(spark: SparkSession, folder: str) -> DataFrame:
     return onix.dedupe_related(Inputs(spark, folder).onix)
 
 
+@keeps_no_stages
 def elevate_related_products(spark: SparkSession, folder: str) -> DataFrame:
     """Related editions raised to products, appended to the conditioned
     catalogue written under ``onix_with_raised``."""
@@ -71,6 +73,7 @@ def ingest_onix_feed(spark: SparkSession, folder: str, snapshot_date: dt.date |
     return _snapshot(flat, inp.output("onix_feed_snapshots"), snapshot_date or dt.date.today())
 
 
+@keeps_no_stages
 def condition_onix_feed(spark: SparkSession, folder: str, snapshot_date: dt.date | None = None) -> DataFrame:
     """Flatten a publisher's feed and condition it: related products cleaned and
     raised to records, names filled, keywords collapsed. Written as the conditioned
@@ -81,6 +84,7 @@ def condition_onix_feed(spark: SparkSession, folder: str, snapshot_date: dt.date
     return _snapshot(conditioned, inp.output("onix_conditioned_snapshots"), snapshot_date or dt.date.today())
 
 
+@keeps_no_stages
 def condition_onix(spark: SparkSession, folder: str) -> DataFrame:
     """Run all conditioning steps; write the conditioned catalogue and the
     rejects; return the conditioned catalogue."""
@@ -149,18 +153,21 @@ def preferred_product_id(spark: SparkSession, folder: str) -> DataFrame:
     return works.preferred_product_id(Inputs(spark, folder).onix)
 
 
+@keeps_no_stages
 def work_ids(spark: SparkSession, folder: str) -> DataFrame:
     """ISBN -> work id, written as the ``onix_workid_isbn`` table."""
     inp = Inputs(spark, folder)
     return _write_and_read(works.work_ids(inp.onix), spark, inp.output("onix_workid_isbn"))
 
 
+@keeps_no_stages
 def work_family_ids(spark: SparkSession, folder: str) -> DataFrame:
     """ISBN -> family id, written as the ``onix_workfamilyid_isbn`` table."""
     inp = Inputs(spark, folder)
     return _write_and_read(works.family_ids(inp.onix), spark, inp.output("onix_workfamilyid_isbn"))
 
 
+@keeps_no_stages
 def work_grouping_errors(spark: SparkSession, folder: str) -> DataFrame:
     """Grouping problems, written as the ``onix_workid_isbn_errors`` table."""
     inp = Inputs(spark, folder)
