@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.context import materialize
+from shelfwise.context import materialize, temporary_stages
 from shelfwise.llm import decontamination, ngram_join, quality_rules, source_mix, token_files
 from shelfwise.llm.tokens import tokenizer_file
 
@@ -52,8 +52,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """All stages over the table ``documents`` in ``folder``."""
+    """All stages over the table ``documents`` in ``folder``. What a stage writes on the way
+    is removed when it ends; the documents it kept stay, and so do the token files."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, folder), name.replace(" ", "-"))
+        with temporary_stages(spark):
+            docs = materialize(stage(spark, docs, folder), name.replace(" ", "-"), outlives=True)
     return docs

@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.context import materialize, run_folder
+from shelfwise.context import materialize, stage_folder
 from shelfwise.llm import flat_text
 
 #: Larger counts are told as this one.
@@ -72,13 +72,14 @@ def _answer(number: int):
 class KeyPasses:
     """Passes over ``chunks``, a frame with one row per distinct number in its
     column ``chunk``. With ``spread`` off, the frame must come from another
-    ``KeyPasses`` row by row, and stays where it is. Close it after use."""
+    ``KeyPasses`` row by row, and stays where it is. The chunks are a table of
+    the session until the ``with`` block of the passes ends."""
 
     def __init__(self, chunks: DataFrame, spread: bool = True):
         self.spark = chunks.sparkSession
         self.parts = max(int(self.spark.conf.get("spark.sql.shuffle.partitions")), 1)
         self.bits = (self.parts - 1).bit_length() + 1
-        folder = run_folder(self.spark, "chunks")
+        folder = stage_folder(self.spark, "chunks")
         self.table = "chunks_" + folder.rpartition("-")[2]
         placed = chunks.repartition(self.parts, "chunk") if spread else chunks
         placed.write.bucketBy(self.parts, "chunk").option("path", folder).saveAsTable(self.table)
@@ -113,7 +114,10 @@ class KeyPasses:
         found = sent.repartition(self.parts, "bucket").mapInArrow(_answer(number), "chunk bigint, pass int, bucket int, answer binary")
         self.found.append(materialize(found, f"answers-{number}"))
 
-    def close(self) -> None:
+    def __enter__(self) -> KeyPasses:
+        return self
+
+    def __exit__(self, *error: object) -> None:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.table}")
 
 

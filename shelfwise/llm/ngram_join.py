@@ -220,19 +220,18 @@ def similar_documents(docs: DataFrame, width: int = WORDS, percent: int = PERCEN
     compared in lower case (A-Z). A text with fewer words is one n-gram; one without words,
     or a null, has none and no links. Repeated rows link. Columns other than ``doc_id`` and ``text`` are ignored.
     """
-    texts = KeyPasses(text_chunks(docs))
-    texts.ask(lambda row, _: _first_keys(row, width, share))
-    promising = KeyPasses(texts.answered().mapInArrow(_promising(width, percent, share), PROMISING), spread=False)
-    texts.close()
-    promising.ask(lambda row, _: np.frombuffer(row["grams"], _U))
-    prefixes = materialize(promising.answered().mapInArrow(_prefixes(percent), "node bigint, grams binary, rare array<bigint>"), "prefixes")
-    everyone = materialize(
-        promising.spark.table(promising.table)
-        .select(F.explode(F.arrays_zip("doc_ids", "sizes", "sets")).alias("d"))
-        .select(F.col("d.doc_ids").alias("doc_id"), F.col("d.sizes").alias("n_shingles"), F.col("d.sets").alias("node")),
-        "set-numbers",
-    )
-    promising.close()
+    with KeyPasses(text_chunks(docs)) as texts:
+        texts.ask(lambda row, _: _first_keys(row, width, share))
+        promising = KeyPasses(texts.answered().mapInArrow(_promising(width, percent, share), PROMISING), spread=False)
+    with promising:
+        promising.ask(lambda row, _: np.frombuffer(row["grams"], _U))
+        prefixes = materialize(promising.answered().mapInArrow(_prefixes(percent), "node bigint, grams binary, rare array<bigint>"), "prefixes")
+        everyone = materialize(
+            promising.spark.table(promising.table)
+            .select(F.explode(F.arrays_zip("doc_ids", "sizes", "sets")).alias("d"))
+            .select(F.col("d.doc_ids").alias("doc_id"), F.col("d.sizes").alias("n_shingles"), F.col("d.sets").alias("node")),
+            "set-numbers",
+        )
 
     family = connected_components(prefixes, _family_edges(prefixes)).select("node", F.col("label").alias("family"))
     family = materialize(family, "families")

@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.context import materialize
+from shelfwise.context import materialize, temporary_stages
 from shelfwise.llm import flat_text
 from shelfwise.llm.documents import unused_name
 from shelfwise.llm.key_passes import Answers, KeyPasses, chunk_texts, text_chunks
@@ -139,10 +139,6 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     ignored. A null text is an empty one; passages never cross documents. Repeated
     rows repeat each other, so both lose all such passages.
     """
-    passes = KeyPasses(text_chunks(docs))
-    for number in (1, 2, 3):
-        passes.ask(lambda row, answers, number=number: keys_of_pass(number, Runs.of(*chunk_texts(row), length), answers)[0])
-
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (row for batch in batches for row in batch.to_pylist()):
             data, offsets = chunk_texts(row)
@@ -158,9 +154,11 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             bounds = pa.array(np.searchsorted(starts, offsets) if len(starts) else np.zeros(len(offsets)), pa.int32())
             yield pa.RecordBatch.from_arrays([pa.array(row["doc_ids"], pa.int64()), pa.array(np.diff(offsets)), pa.ListArray.from_arrays(bounds, spans), pa.array(kept)], ["doc_id", "n_bytes", "spans", "kept_sha256"])
 
-    result = materialize(passes.answered().mapInArrow(finish, f"doc_id bigint, n_bytes bigint, spans {SPANS}, kept_sha256 string"), "repeated-spans")
-    passes.close()
-    return result
+    with temporary_stages(docs.sparkSession), KeyPasses(text_chunks(docs)) as passes:
+        for number in (1, 2, 3):
+            passes.ask(lambda row, answers, number=number: keys_of_pass(number, Runs.of(*chunk_texts(row), length), answers)[0])
+        spans = passes.answered().mapInArrow(finish, f"doc_id bigint, n_bytes bigint, spans {SPANS}, kept_sha256 string")
+        return materialize(spans, "repeated-spans", outlives=True)
 
 
 def remove_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
