@@ -8,7 +8,10 @@ import re
 
 import pytest
 
+from shelfwise.operators.partners import resolve_partners
+from shelfwise.operators.product import nested_months
 from shelfwise.plans import books, catalogue, usage_jobs
+from shelfwise.plans.inputs import Inputs
 
 JOBS = {
     "book_metrics_country": books.book_metrics_country,
@@ -38,3 +41,9 @@ def test_month_metrics_scan_reads_only_needed_columns(spark, tiny_dir):
     read = {c.split(":")[0] for c in schemas[0].split(",")}
     assert read == {"Country_Name", "eISBN", "Total_Item_Requests", "release_date"}
     assert "Book_Title" not in read and os.path.basename(tiny_dir) == "sf0.001"
+
+
+def test_nested_months_travel_once(spark, tiny_dir):
+    specs = resolve_partners(["google_books_sales", "jstor_country"])
+    merged, _, _ = _plan(nested_months(specs, Inputs(spark, tiny_dir).partner_tables())).partition("Union")
+    assert merged.count("Exchange") == 1
