@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
-from shelfwise.operators.partners import PartnerError, resolve_partners
+from shelfwise.operators.partners import BUILT_IN, PartnerError, resolve_partners
 from shelfwise.operators.product import nested_months
 from shelfwise.plans.books import (
     MUSE_PILOT,
@@ -42,6 +43,14 @@ def test_exports_follow_the_partners(spark, tiny_dir):
     assert matched.count() == Inputs(spark, tiny_dir).jstor.count() and "release_date" in matched.columns
 
 
+def test_partner_rows_are_prepared_once(spark, tiny_dir):
+    prepared = []
+    muse = BUILT_IN["muse_country"]
+    counted = replace(muse, prepare=lambda rows: prepared.append(1) or muse.prepare(rows))
+    onix_analysis_run(spark, tiny_dir, [counted], run="prepared_once")
+    assert len(prepared) == 1
+
+
 def test_unknown_partner_is_refused(spark, tiny_dir):
     with pytest.raises(ValueError):
         onix_analysis_run(spark, tiny_dir, ["jstor_country", "no_such_platform"])
