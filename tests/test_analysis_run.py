@@ -5,12 +5,14 @@ from __future__ import annotations
 import datetime as dt
 import os
 from dataclasses import replace
+from threading import Barrier
 
 import pytest
 from pyspark.sql import functions as F
 
+from shelfwise.context import run_together
 from shelfwise.operators.partners import BUILT_IN, PartnerError, resolve_partners
-from shelfwise.operators.product import nested_months
+from shelfwise.operators.product import matched_book_metrics, nested_months
 from shelfwise.plans.books import (
     MUSE_PILOT,
     all_partner_analysis,
@@ -51,6 +53,25 @@ def test_partner_rows_are_prepared_once(spark, tiny_dir):
     assert len(prepared) == 1
 
 
+def test_metrics_of_matched_rows_need_no_join(spark, tiny_dir):
+    onix_analysis_run(spark, tiny_dir, ["jstor_country"], run="matched_rows")
+    path = Inputs(spark, tiny_dir).output("matched_rows", "jstor_country_matched")
+    rows = spark.read.parquet(path).where("work_id IS NOT NULL")
+    found = matched_book_metrics(resolve_partners(["jstor_country"]), {"jstor_country": rows})
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
+    known = ["ISBN13", "release_date", "work_id", "work_family_id", "jstor_requests"]
+    whole = book_metrics(spark, tiny_dir).where("jstor_requests IS NOT NULL").select(known)
+    found = found.where("jstor_requests IS NOT NULL").select(known)
+    assert found.count() == whole.count() > 0 and found.exceptAll(whole).isEmpty()
+
+
+def test_independent_tables_are_written_side_by_side(spark):
+    both = Barrier(2, timeout=20)
+    run_together(spark, [both.wait, both.wait])
+    with pytest.raises(ZeroDivisionError):
+        run_together(spark, [lambda: 1 / 0, lambda: None])
+
+
 def test_unknown_partner_is_refused(spark, tiny_dir):
     with pytest.raises(ValueError):
         onix_analysis_run(spark, tiny_dir, ["jstor_country", "no_such_platform"])
